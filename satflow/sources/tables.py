@@ -8,6 +8,8 @@ before any data exists.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from satflow.schemas import TABLE_SCHEMAS
@@ -28,11 +30,18 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming scan of one table's folder (new files are picked up as they land)."""
+    """Streaming scan of one table (new files are picked up as they land).
+
+    The table may be a folder of Parquet files or a single Parquet file; a
+    single file is matched by a glob under its folder.
+    """
     reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(table_path(tables_dir, name))
+    path = table_path(tables_dir, name)
+    if os.path.isfile(path):
+        return reader.option("basePath", tables_dir).parquet(path + "*")
+    return reader.parquet(path)
 
 
 def read_tx_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
