@@ -32,7 +32,6 @@ def _input_ok(e: str) -> str:
     checks = [
         J.is_long(e, "$.sequence"),
         J.is_string(e, "$.script"),
-        J.is_object(e, "$.prev_out"),
         J.is_boolean(e, "$.prev_out.spent"),
         J.is_long(e, "$.prev_out.tx_index"),
         J.is_long(e, "$.prev_out.type"),
@@ -200,23 +199,36 @@ def distinct_messages(feed: DataFrame) -> DataFrame:
     return feed.dropDuplicates(["seq"])
 
 
+def _outcomes(parsed: DataFrame) -> DataFrame:
+    """Tag each parsed message valid or quarantined without re-validating it.
+
+    A filter on ``reason`` would be pushed below the projection that computes
+    it and evaluate the checks twice; exploding a one-element array keeps the
+    checks in a single projection.
+    """
+    outcome = F.struct(
+        F.col("reason").isNull().alias("ok"),
+        "seq", "ts", "value", "reason", "key", "op", "x")
+    return parsed.select(F.explode(F.array(outcome)).alias("o")).select("o.*")
+
+
 def normalize_transactions(feed: DataFrame) -> DataFrame:
     """Typed records (seq, ts, key, op, x) of the valid messages, one per seq."""
-    parsed = parse_feed(distinct_messages(feed))
-    return parsed.filter(F.col("reason").isNull()).select("seq", "ts", "key", "op", "x")
+    good, _ = split_feed(feed)
+    return good
 
 
 def quarantine(feed: DataFrame) -> DataFrame:
     """Messages normalization rejects, one per seq, with the reason."""
-    parsed = parse_feed(distinct_messages(feed))
-    return parsed.filter(F.col("reason").isNotNull()).select("seq", "ts", "value", "reason")
+    _, bad = split_feed(feed)
+    return bad
 
 
 def split_feed(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Both outcomes of one parse, for writers that persist the parse once."""
-    parsed = parse_feed(distinct_messages(feed))
-    good = parsed.filter(F.col("reason").isNull()).select("seq", "ts", "key", "op", "x")
-    bad = parsed.filter(F.col("reason").isNotNull()).select("seq", "ts", "value", "reason")
+    """Both outcomes of one parse: typed records and quarantined messages."""
+    tagged = _outcomes(parse_feed(distinct_messages(feed)))
+    good = tagged.filter(F.col("ok")).select("seq", "ts", "key", "op", "x")
+    bad = tagged.filter(~F.col("ok")).select("seq", "ts", "value", "reason")
     return good, bad
 
 
