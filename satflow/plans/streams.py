@@ -11,11 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from satflow.operators import indicators as I
 from satflow.plans import trends as TR
 from satflow.session import run_dir
 from satflow.sources.tables import stream_table
 from satflow.streaming import jobs as S
+from satflow.streaming import trends as ST
 
 
 def _twice(start) -> None:
@@ -109,21 +109,6 @@ def stream_closed_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
         "window_start", "window_end", "n", "total", "open", "high", "low", "close")
 
 
-def write_trend_sinks(trend: DataFrame, base: str, batch_id: int) -> None:
-    """Write one trend aggregate to its four destinations, idempotently per batch.
-
-    The aggregate is computed once and cached; the trend table and the AD,
-    RSI and ADX series go to ``base/<dest>/batch=<id>`` in overwrite mode.
-    """
-    trend = trend.persist()
-    trend.write.mode("overwrite").parquet(f"{base}/trend/batch={batch_id}")
-    chart = I.chart_series(trend)
-    for dest in ("AD", "RSI", "ADX"):
-        (chart.filter(F.col("indicator") == dest).drop("indicator")
-         .write.mode("overwrite").parquet(f"{base}/{dest}/batch={batch_id}"))
-    trend.unpersist()
-
-
 def trend_sinks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trend table and chart series written to four destinations, read back.
 
@@ -133,7 +118,7 @@ def trend_sinks(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = run_dir(spark, "trend_sinks")
     trend = TR.trend_detection(spark, tables_dir)
     for _ in range(2):
-        write_trend_sinks(trend, base, 0)
+        S.write_trend_sinks(trend, base, 0)
     rows = spark.read.parquet(f"{base}/trend").select(
         F.lit("trend").alias("dest"), "window_start", "n",
         F.lit(None).cast("string").alias("value"))
@@ -142,3 +127,21 @@ def trend_sinks(spark: SparkSession, tables_dir: str) -> DataFrame:
             F.lit(dest).alias("dest"), "window_start", F.lit(None).cast("bigint").alias("n"),
             "value"))
     return rows
+
+
+def _run_trend_stream(spark: SparkSession, tables_dir: str, name: str) -> str:
+    base = run_dir(spark, name)
+    _twice(lambda: ST.trend_stream(stream_table(spark, tables_dir, "tx_typed"),
+                                   base, f"{base}/checkpoint"))
+    ST.flush(spark, base)
+    return base
+
+
+def stream_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trend rows emitted once per final bar by the streaming trend job."""
+    return ST.read_trend(spark, _run_trend_stream(spark, tables_dir, "stream_indicators"))
+
+
+def trends_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trend rows after two runs of the trend job sharing one checkpoint."""
+    return ST.read_trend(spark, _run_trend_stream(spark, tables_dir, "trends_restart"))

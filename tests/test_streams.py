@@ -53,3 +53,36 @@ def test_alert_logs_hold_each_alert_once(spark, sf001, scratch):
     logs = S.read_alert_log(spark, f"{scratch}/logs").toPandas()
     want = R.threshold_alerts(typed).select("severity", "message").toPandas()
     assert_same_rows(logs, want)
+
+
+def test_trend_stream_finalizes_across_batches_and_restart(spark, sf001, scratch):
+    from satflow.plans import trends as TP
+    from satflow.streaming import trends as ST
+    typed = read_tx_typed(spark, sf001)
+    micros = typed.select(F.unix_micros("ts").alias("u"))
+    edges = micros.approxQuantile("u", [0.25, 0.5, 0.75], 0.0)
+    bounds = [None] + edges + [None]
+    for i in range(4):
+        part = typed
+        if bounds[i] is not None:
+            part = part.filter(F.unix_micros("ts") > bounds[i])
+        if bounds[i + 1] is not None:
+            part = part.filter(F.unix_micros("ts") <= bounds[i + 1])
+        part.coalesce(1).write.mode("append").parquet(f"{scratch}/src")
+
+    def src():
+        return (spark.readStream.schema(TX_TYPED).option("maxFilesPerTrigger", 1)
+                .parquet(f"{scratch}/src"))
+    base = f"{scratch}/trend"
+    # One batch, stop, then resume from the checkpoint for the rest.
+    ST.trend_stream(src(), base, f"{base}/cp", lateness="1 minute",
+                    trigger={"once": True}).awaitTermination()
+    ST.trend_stream(src(), base, f"{base}/cp", lateness="1 minute").awaitTermination()
+    emitted_before_flush = ST.read_trend(spark, base).count()
+    ST.flush(spark, base)
+    got = ST.read_trend(spark, base)
+    want = TP.trend_table(typed.select("ts", "seq", F.col("x.total_input").alias("v")))
+    assert 0 < emitted_before_flush < want.count()
+    assert_same_rows(got.toPandas(), want.toPandas())
+    chart = ST.read_chart(spark, base)
+    assert chart.count() == 3 * want.count()
