@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 BAR_COLUMNS = ["n", "total", "open", "high", "low", "close"]
 
 
-def _seconds(width: str) -> int:
+def window_seconds(width: str) -> int:
     """Seconds in a width such as '10 seconds', '1 minute' or '1 hour'."""
     amount, unit = width.split()
     unit = unit.rstrip("s").lower()
@@ -66,8 +66,8 @@ def tumbling_bars(df: DataFrame, value: str, width: str = "10 seconds",
 
 def _bucketed(df: DataFrame, value: str, width: str, bucket: str | None, ts: str) -> DataFrame:
     """Records with their window start (``_w``) and fine bucket (``_b``)."""
-    w_us = _seconds(width) * 1_000_000
-    b_us = _seconds(bucket) * 1_000_000 if bucket else max(w_us // 10, 1)
+    w_us = window_seconds(width) * 1_000_000
+    b_us = window_seconds(bucket) * 1_000_000 if bucket else max(w_us // 10, 1)
     if w_us % b_us:
         raise ValueError(f"bucket {bucket!r} must divide window width {width!r}")
     micros = F.unix_micros(F.col(ts).cast("timestamp"))
@@ -119,7 +119,7 @@ def scanned_bars(df: DataFrame, value: str, width: str = "10 seconds",
     edge_up = F.col("first") > F.col("prev_last")
     edge_down = F.col("first") < F.col("prev_last")
     same_w = F.col("prev_w") == F.col("_w")
-    w_len = _seconds(width)
+    w_len = window_seconds(width)
     bars = (s.groupBy(*series, "_w")
             .agg(F.sum("n").alias("n"),
                  F.sum("total").alias("total"),
@@ -189,7 +189,7 @@ def running_bars(df: DataFrame, value: str, width: str = "10 seconds",
         F.first("first").over(opening).alias("_open"))
     cond = [running[c].eqNullSafe(prefix[c]) for c in series] + [running["_b"] == prefix["_b"]]
     joined = running.join(prefix, cond, "inner")
-    w_len = _seconds(width)
+    w_len = window_seconds(width)
     return joined.select(
         *[running[c] for c in series], *keep,
         F.timestamp_seconds(running["_w"] * F.lit(w_len)).alias("window_start"),
