@@ -93,7 +93,11 @@ def test_oracles_of_bars(spark, sf001):
     for fn, sql in [(P.tumbling_bars, P.TUMBLING_BARS_SQL), (P.bars_by_relay, P.BARS_BY_RELAY_SQL),
                     (P.events_hourly_bars, P.EVENTS_HOURLY_BARS_SQL),
                     (P.window_fold, P.WINDOW_FOLD_SQL), (P.advance_decline, P.ADVANCE_DECLINE_SQL),
-                    (P.running_bars, P.RUNNING_BARS_SQL)]:
+                    (P.running_bars, P.RUNNING_BARS_SQL),
+                    (P.trend_detection, P.TREND_DETECTION_SQL),
+                    (P.fee_trend_detection, P.FEE_TREND_DETECTION_SQL),
+                    (P.rsi, P.RSI_SQL), (P.adx, P.ADX_SQL),
+                    (P.events_indicators, P.EVENTS_INDICATORS_SQL)]:
         assert_same_rows(fn(spark, sf001).toPandas(), con.execute(sql).df())
 
 
