@@ -7,6 +7,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 
@@ -20,7 +21,9 @@ def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
-    if v is None:
+    if isinstance(v, np.generic):
+        v = v.item()
+    if v is None or v is pd.NA:
         return ("null",)
     if isinstance(v, float):
         return ("nan",) if math.isnan(v) else ("f", v)
@@ -49,8 +52,14 @@ def _close(a, b) -> bool:
     return a == b
 
 
-def assert_same_rows(got: pd.DataFrame, want: pd.DataFrame) -> None:
-    """Equal as multisets of rows, doubles within 1e-6 relative."""
+def assert_same_rows(got, want: pd.DataFrame) -> None:
+    """Equal as multisets of rows, doubles within 1e-6 relative.
+
+    ``got`` may be a Spark DataFrame; its rows are collected as Python
+    values so that NULL stays NULL (``toPandas`` turns NULL integers to NaN).
+    """
+    if hasattr(got, "collect"):
+        got = pd.DataFrame([tuple(r) for r in got.collect()], columns=got.columns, dtype=object)
     assert list(got.columns) == list(want.columns)
     assert len(got) == len(want)
     g = sorted(tuple(_norm(v) for v in r) for r in got.itertuples(index=False))

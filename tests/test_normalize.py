@@ -163,3 +163,13 @@ def test_satoshi_totals_are_exact(spark, sf001):
         if r.sat_input is not None and r.sat_output is not None:
             assert r.sat_fee == r.sat_input - r.sat_output
             assert abs(r.total_input - r.sat_input / 1e8) <= 1e-9 * max(1.0, r.total_input)
+
+
+def test_oracles_of_flattening(spark, sf001, data_root):
+    from satflow.plans import feed
+    from helpers import assert_same_rows, duck
+    for tables in (sf001, f"{data_root}/odd"):
+        con = duck(tables)
+        for fn, sql in [(feed.tx_inputs, feed.TX_INPUTS_SQL), (feed.tx_outputs, feed.TX_OUTPUTS_SQL),
+                        (feed.tx_totals, feed.TX_TOTALS_SQL)]:
+            assert_same_rows(fn(spark, tables), con.execute(sql).df())

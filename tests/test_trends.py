@@ -98,7 +98,7 @@ def test_oracles_of_bars(spark, sf001):
                     (P.fee_trend_detection, P.FEE_TREND_DETECTION_SQL),
                     (P.rsi, P.RSI_SQL), (P.adx, P.ADX_SQL),
                     (P.events_indicators, P.EVENTS_INDICATORS_SQL)]:
-        assert_same_rows(fn(spark, sf001).toPandas(), con.execute(sql).df())
+        assert_same_rows(fn(spark, sf001), con.execute(sql).df())
 
 
 def test_chart_series_parse_back(spark, sf001):
