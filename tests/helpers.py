@@ -52,12 +52,21 @@ def _close(a, b) -> bool:
     return a == b
 
 
-def assert_same_rows(got, want: pd.DataFrame) -> None:
+def fetch(con, sql: str) -> pd.DataFrame:
+    """Rows of a DuckDB statement as Python values (NULL stays None)."""
+    cur = con.execute(sql)
+    cols = [d[0] for d in cur.description]
+    return pd.DataFrame(cur.fetchall(), columns=cols, dtype=object)
+
+
+def assert_same_rows(got, want) -> None:
     """Equal as multisets of rows, doubles within 1e-6 relative.
 
     ``got`` may be a Spark DataFrame; its rows are collected as Python
     values so that NULL stays NULL (``toPandas`` turns NULL integers to NaN).
     """
+    if isinstance(want, str):
+        raise TypeError("pass the DuckDB rows, not the statement")
     if hasattr(got, "collect"):
         got = pd.DataFrame([tuple(r) for r in got.collect()], columns=got.columns, dtype=object)
     assert list(got.columns) == list(want.columns)

@@ -8,7 +8,7 @@ from satflow.operators import correlate as C
 from satflow.plans import blocks as P
 from satflow.schemas import BLOCKS, BLOCK_MEMBERS
 
-from helpers import assert_same_rows, duck
+from helpers import assert_same_rows, duck, fetch
 
 BASE = 1704067200
 
@@ -64,7 +64,7 @@ def test_oracles_of_correlation(spark, sf001):
                     (P.correlation_misses, P.CORRELATION_MISSES_SQL),
                     (P.block_fill_summary, P.BLOCK_FILL_SUMMARY_SQL),
                     (P.confirmation_latency, P.CONFIRMATION_LATENCY_SQL)]:
-        assert_same_rows(fn(spark, sf001), con.execute(sql).df())
+        assert_same_rows(fn(spark, sf001), fetch(con, sql))
 
 
 def test_misses_and_matches_cover_records(spark, sf001):

@@ -167,9 +167,9 @@ def test_satoshi_totals_are_exact(spark, sf001):
 
 def test_oracles_of_flattening(spark, sf001, data_root):
     from satflow.plans import feed
-    from helpers import assert_same_rows, duck
+    from helpers import assert_same_rows, duck, fetch
     for tables in (sf001, f"{data_root}/odd"):
         con = duck(tables)
         for fn, sql in [(feed.tx_inputs, feed.TX_INPUTS_SQL), (feed.tx_outputs, feed.TX_OUTPUTS_SQL),
                         (feed.tx_totals, feed.TX_TOTALS_SQL)]:
-            assert_same_rows(fn(spark, tables), con.execute(sql).df())
+            assert_same_rows(fn(spark, tables), fetch(con, sql))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from satflow.functions.bands import size_band
 from satflow.operators import routing as R
 
-from helpers import assert_same_rows, duck
+from helpers import assert_same_rows, duck, fetch
 
 
 def test_band_edges(spark):
@@ -49,7 +49,7 @@ def test_oracles_of_routing(spark, sf001):
                     (P.alert_rate_windows, P.ALERT_RATE_WINDOWS_SQL),
                     (P.events_route_by_value, P.EVENTS_ROUTE_BY_VALUE_SQL),
                     (P.band_bars, P.BAND_BARS_SQL)]:
-        assert_same_rows(fn(spark, sf001), con.execute(sql).df())
+        assert_same_rows(fn(spark, sf001), fetch(con, sql))
 
 
 def test_bands_partition_records(spark, data_root):

@@ -8,7 +8,7 @@ from satflow.operators import bars as B
 from satflow.operators import indicators as I
 from satflow.plans import trends as P
 
-from helpers import assert_same_rows, duck
+from helpers import assert_same_rows, duck, fetch
 
 # (second, value) records; the window starting at 30 is empty.
 RECORDS = [(0, 10), (4, 12), (9.999, 11), (10, 11), (15, 14), (20, 13), (25, 9),
@@ -98,7 +98,7 @@ def test_oracles_of_bars(spark, sf001):
                     (P.fee_trend_detection, P.FEE_TREND_DETECTION_SQL),
                     (P.rsi, P.RSI_SQL), (P.adx, P.ADX_SQL),
                     (P.events_indicators, P.EVENTS_INDICATORS_SQL)]:
-        assert_same_rows(fn(spark, sf001), con.execute(sql).df())
+        assert_same_rows(fn(spark, sf001), fetch(con, sql))
 
 
 def test_chart_series_parse_back(spark, sf001):
