@@ -111,3 +111,42 @@ SELECT tx_seq, any_value(tx_index) AS tx_index, block_hash, any_value(tx_ts) AS
        (arg_min(xblock.time, block_seq) * 1e6 - epoch_us(any_value(tx_ts))) / 1e6 AS mined_s
 FROM bc GROUP BY tx_seq, block_hash
 """
+
+MEMBERSHIP_TX_JOIN_SQL = BLOCK_CORRELATION_CTE + """
+SELECT j1.member_seq, j1.block_hash, j1.tx_index, j1.member_ts, j1.tx_seq, j1.tx_ts,
+       t.key, j1.joined_ts
+FROM j1 JOIN tx_typed t ON t.seq = j1.tx_seq
+"""
+
+ALERT_CONFIRMATIONS_SQL = nan_safe(BLOCK_CORRELATION_CTE + """,
+a AS (SELECT seq, key, x.total_input AS total_input,
+             CASE WHEN x.total_input >= 1000 THEN 'ALERT_very_high' ELSE 'ALERT_high' END
+               AS severity
+      FROM tx_typed
+      WHERE x.total_input >= 100 AND NOT (isnan(x.total_input))),
+f AS (SELECT tx_seq, arg_min(block_hash, (member_ts, block_hash)) AS block_hash
+      FROM bc GROUP BY tx_seq)
+SELECT a.seq, a.key, a.severity, a.total_input, f.block_hash, f.block_hash IS NOT NULL AS confirmed
+FROM a LEFT JOIN f ON f.tx_seq = a.seq
+""")
+
+UNCONFIRMED_POOL_SNAPSHOT_SQL = nan_safe("""
+WITH hours AS (
+  SELECT unnest(generate_series(time_bucket(INTERVAL 1 HOUR, min(ts)), max(ts),
+                                INTERVAL 1 HOUR)) AS h0,
+         min(ts) AS lo, max(ts) AS hi
+  FROM tx_typed),
+snaps AS (SELECT h0 AS snapshot_ts FROM hours WHERE h0 >= lo AND h0 <= hi),
+seen AS (SELECT x.tx_index AS tx_index, min(ts) AS seen, arg_min(x.total_input, seq) AS v
+         FROM tx_typed WHERE x.tx_index IS NOT NULL GROUP BY 1),
+placed AS (SELECT tx_index, min(ts) AS placed FROM block_members
+           WHERE tx_index IS NOT NULL GROUP BY 1)
+SELECT s.snapshot_ts,
+       count(p.tx_index) AS n_tx,
+       CASE WHEN count(*) FILTER (WHERE isnan(p.v)) > 0 THEN 'NaN'::DOUBLE
+            ELSE sum(p.v) END AS total_input
+FROM snaps s
+LEFT JOIN (SELECT seen.*, placed.placed FROM seen LEFT JOIN placed USING (tx_index)) p
+  ON p.seen <= s.snapshot_ts AND (p.placed IS NULL OR p.placed > s.snapshot_ts)
+GROUP BY s.snapshot_ts
+""")

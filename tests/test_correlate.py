@@ -63,7 +63,10 @@ def test_oracles_of_correlation(spark, sf001):
     for fn, sql in [(P.block_membership, P.BLOCK_MEMBERSHIP_SQL),
                     (P.correlation_misses, P.CORRELATION_MISSES_SQL),
                     (P.block_fill_summary, P.BLOCK_FILL_SUMMARY_SQL),
-                    (P.confirmation_latency, P.CONFIRMATION_LATENCY_SQL)]:
+                    (P.confirmation_latency, P.CONFIRMATION_LATENCY_SQL),
+                    (P.membership_tx_join, P.MEMBERSHIP_TX_JOIN_SQL),
+                    (P.alert_confirmations, P.ALERT_CONFIRMATIONS_SQL),
+                    (P.unconfirmed_pool_snapshot, P.UNCONFIRMED_POOL_SNAPSHOT_SQL)]:
         assert_same_rows(fn(spark, sf001), fetch(con, sql))
 
 
