@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from satflow.operators import bars as B
 from satflow.operators import routing as R
 from satflow.plans.duck import nan_safe
+from satflow.session import run_dir
+from satflow.sources.sinks import write_by_band
 from satflow.sources.tables import read_events, read_tx_typed
 
 
@@ -91,3 +93,11 @@ SELECT category,
        min(v) AS low, arg_max(v, (ts, seq)) AS close
 FROM r GROUP BY 1, 2
 """)
+
+
+def routed_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Routed records written to one destination per band, read back whole."""
+    path = f"{run_dir(spark, 'routed_sink')}/bands"
+    write_by_band(R.routed_rows(read_tx_typed(spark, tables_dir)), path)
+    return spark.read.parquet(path).select(
+        "seq", "ts", "key", "total_input", F.col("category").cast("int").alias("category"))

@@ -173,3 +173,22 @@ def test_oracles_of_flattening(spark, sf001, data_root):
         for fn, sql in [(feed.tx_inputs, feed.TX_INPUTS_SQL), (feed.tx_outputs, feed.TX_OUTPUTS_SQL),
                         (feed.tx_totals, feed.TX_TOTALS_SQL)]:
             assert_same_rows(fn(spark, tables), fetch(con, sql))
+
+
+def test_avro_round_trip_is_exact(spark, sf001):
+    from satflow.plans import feed
+    back = feed.avro_roundtrip(spark, sf001)
+    orig = feed.normalize_transactions(spark, sf001)
+    assert back.schema == orig.schema
+    assert back.exceptAll(orig).count() == 0 and orig.exceptAll(back).count() == 0
+
+
+def test_keyed_records_carry_whole_record(spark, sf001):
+    from pyspark.sql import functions as F
+    from satflow.plans import feed
+    from satflow.sources.sinks import keyed_records
+    typed = feed.normalize_transactions(spark, sf001)
+    keyed = keyed_records(typed, "key")
+    back = keyed.select(F.col("key").alias("k"), F.from_json("value", typed.schema).alias("r"))
+    assert back.filter(F.col("k") != F.col("r.key")).count() == 0
+    assert back.select("r.*").exceptAll(typed).count() == 0
