@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 AVRO_CLASS = "org.apache.spark.sql.avro.AvroFileFormat"
 
+# Record times keep their microseconds in JSON values.
+JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
 
 def _avro_format(spark: SparkSession) -> str:
     jvm = spark.sparkContext._jvm
@@ -35,7 +38,8 @@ def keyed_records(df: DataFrame, key: str) -> DataFrame:
     """``(key, value)`` rows with the whole record as JSON: the shape a
     Kafka sink takes, keyed by transaction hash or block hash."""
     return df.select(F.col(key).cast("string").alias("key"),
-                     F.to_json(F.struct(*[F.col(c) for c in df.columns])).alias("value"))
+                     F.to_json(F.struct(*[F.col(c) for c in df.columns]), JSON_OPTIONS)
+                     .alias("value"))
 
 
 def write_by_band(routed: DataFrame, path: str, mode: str = "overwrite") -> None:

@@ -186,9 +186,9 @@ def test_avro_round_trip_is_exact(spark, sf001):
 def test_keyed_records_carry_whole_record(spark, sf001):
     from pyspark.sql import functions as F
     from satflow.plans import feed
-    from satflow.sources.sinks import keyed_records
+    from satflow.sources.sinks import JSON_OPTIONS, keyed_records
     typed = feed.normalize_transactions(spark, sf001)
     keyed = keyed_records(typed, "key")
-    back = keyed.select(F.col("key").alias("k"), F.from_json("value", typed.schema).alias("r"))
+    back = keyed.select(F.col("key").alias("k"), F.from_json("value", typed.schema, JSON_OPTIONS).alias("r"))
     assert back.filter(F.col("k") != F.col("r.key")).count() == 0
     assert back.select("r.*").exceptAll(typed).count() == 0
