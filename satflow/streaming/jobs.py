@@ -109,9 +109,12 @@ def bars_stream(typed: DataFrame, out_dir: str, checkpoint: str, lateness: str =
                 width: str = "10 seconds", trigger: dict | None = None) -> StreamingQuery:
     """Bars kept current: every batch writes the bars it changed, with its id.
 
-    Records later than ``lateness`` behind the latest event time are dropped
-    once their window's state is gone.  The latest version of a window is
-    the one with the highest batch id (see :func:`latest_bars`).
+    The watermark after each micro-batch is the latest event time seen less
+    ``lateness``.  A record is dropped as late when its window ended before
+    the watermark that was in force when the previous micro-batch ran (Spark
+    judges late rows one batch behind the watermark it uses to evict state).
+    The latest version of a window is the one with the highest batch id (see
+    :func:`latest_bars`).
     """
     bars = _stream_bars(typed, lateness, width)
 

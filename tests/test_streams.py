@@ -86,3 +86,36 @@ def test_trend_stream_finalizes_across_batches_and_restart(spark, sf001, scratch
     assert_same_rows(got.toPandas(), want.toPandas())
     chart = ST.read_chart(spark, base)
     assert chart.count() == 3 * want.count()
+
+
+def test_bar_stream_drops_records_behind_the_watermark(spark, data_root, scratch):
+    import pandas as pd
+    parts = 8
+    typed = _land_in_files(spark, f"{data_root}/sf0.1", f"{scratch}/src", parts=parts)
+    src = spark.readStream.schema(TX_TYPED).option("maxFilesPerTrigger", 1).parquet(f"{scratch}/src")
+    S.bars_stream(src, f"{scratch}/bars", f"{scratch}/cp", lateness="10 minutes").awaitTermination()
+    got = S.latest_bars(spark.read.parquet(f"{scratch}/bars")).select(
+        "window_start", "window_end", "n", "total", "open", "high", "low", "close")
+
+    # Expected: the watermark after a batch is the latest event time so far
+    # less ten minutes.  Input rows are judged late against the watermark
+    # that was current when the previous batch ran (Spark keeps separate
+    # watermarks for late rows and for state eviction), and a late row's
+    # window must have ended by then.
+    rows = typed.select("seq", "ts", F.col("x.total_input").alias("v")).toPandas()
+    bounds = typed.approxQuantile("seq", [i / parts for i in range(1, parts)], 0.0)
+    rows["batch"] = sum((rows.seq > b).astype(int) for b in bounds)
+    rows = rows[rows.v.notna() & ~rows.v.isna()].sort_values(["batch", "ts", "seq"])
+    kept, marks, latest = [], [None], None
+    for _, part in rows.groupby("batch", sort=True):
+        wm = marks[-2] if len(marks) >= 2 else None
+        start = part.ts.dt.floor("10s")
+        ok = part if wm is None else part[start + pd.Timedelta(seconds=10) > wm]
+        kept.append(ok)
+        latest = part.ts.max() if latest is None else max(latest, part.ts.max())
+        marks.append(latest - pd.Timedelta(minutes=10))
+    kept = pd.concat(kept)
+    assert len(kept) < len(rows), "the replay should hold records later than ten minutes"
+    want = typed.sparkSession.createDataFrame(kept[["seq", "ts", "v"]])
+    from satflow.operators import bars as B
+    assert_same_rows(got, B.tumbling_bars(want, "v").toPandas())
