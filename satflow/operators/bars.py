@@ -70,7 +70,7 @@ def _bucketed(df: DataFrame, value: str, width: str, bucket: str | None, ts: str
     b_us = window_seconds(bucket) * 1_000_000 if bucket else max(w_us // 10, 1)
     if w_us % b_us:
         raise ValueError(f"bucket {bucket!r} must divide window width {width!r}")
-    micros = F.unix_micros(F.col(ts).cast("timestamp"))
+    micros = F.unix_micros(F.col(ts))
     # A record without a time lies in no window, as with ``window()``.
     return (clean_values(df, value).filter(F.col(ts).isNotNull())
             .withColumn("_b", F.floor(micros / F.lit(b_us)))

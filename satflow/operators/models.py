@@ -62,7 +62,7 @@ def confirmation_features(typed: DataFrame, members: DataFrame) -> DataFrame:
               .groupBy("tx_index").agg(F.min("ts").alias("member_ts")))
     pool = C.unconfirmed_pool_snapshot(typed, members).select(
         F.unix_seconds("snapshot_ts").alias("_hour"), F.col("n_tx").alias("pool_pending"))
-    rate = F.col("_r.fees") * F.lit(1e8) / F.col("_r.size")
+    rate = F.try_divide(F.col("_r.fees") * F.lit(1e8), F.col("_r.size"))
     joined = (first.join(placed, "tx_index")
               .select("tx_index", "seen_ts", "member_ts",
                       (C.secs(F.col("member_ts")) - C.secs(F.col("seen_ts"))).alias("wait_s"),

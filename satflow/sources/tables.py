@@ -10,11 +10,17 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from satflow.schemas import TABLE_SCHEMAS
 
 
+def utc_instant(col: str) -> Column:
+    """A wall-clock ``timestamp_ntz`` column read as UTC, whatever the session zone."""
+    return F.expr(f"CAST(convert_timezone('UTC', current_timezone(), {col}) AS TIMESTAMP)")
+
+
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
