@@ -209,3 +209,26 @@ def unconfirmed_pool_snapshot(typed: DataFrame, members: DataFrame) -> DataFrame
             .select(F.timestamp_seconds(F.col("h") * F.lit(hour)).alias("snapshot_ts"),
                     F.col("n_tx").cast("bigint").alias("n_tx"),
                     total.alias("total_input")))
+
+
+def block_tx_coverage(blocks: DataFrame, typed: DataFrame) -> DataFrame:
+    """Per block: listed transactions, and how many the typed stream ever saw.
+
+    The earliest announcement of each block is used; repeated indexes in a
+    list count once.  ``coverage`` is the seen share of the listed indexes.
+    """
+    first = blocks.groupBy("block_hash").agg(
+        F.min_by(F.struct("seq", "x_block"), "seq").alias("_b"))
+    listed = first.select("block_hash", F.col("_b.x_block.height").alias("height"),
+                          F.col("_b.x_block.n_tx").alias("n_tx"),
+                          F.explode(F.array_distinct("_b.x_block.tx_indexes")).alias("tx_index"))
+    listed = listed.filter(F.col("tx_index").isNotNull())
+    seen = (typed.select(F.col("x.tx_index").alias("tx_index"))
+            .filter(F.col("tx_index").isNotNull()).distinct()
+            .withColumn("_seen", F.lit(1)))
+    marked = listed.join(seen, "tx_index", "left")
+    return (marked.groupBy("block_hash")
+            .agg(F.first("height").alias("height"), F.first("n_tx").alias("n_tx"),
+                 F.count(F.lit(1)).alias("n_listed"),
+                 F.count("_seen").alias("n_seen"))
+            .withColumn("coverage", F.col("n_seen") / F.col("n_listed")))

@@ -57,6 +57,11 @@ def alert_confirmations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.alert_confirmations(alerts, C.block_correlation(members, typed, blocks))
 
 
+def block_tx_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per block, the share of its listed transactions the typed stream saw."""
+    return C.block_tx_coverage(read_blocks(spark, tables_dir), read_tx_typed(spark, tables_dir))
+
+
 def unconfirmed_pool_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pending (seen, not yet placed in a block) transactions at each full hour."""
     typed, members, _ = _inputs(spark, tables_dir)
@@ -150,3 +155,15 @@ LEFT JOIN (SELECT seen.*, placed.placed FROM seen LEFT JOIN placed USING (tx_ind
   ON p.seen <= s.snapshot_ts AND (p.placed IS NULL OR p.placed > s.snapshot_ts)
 GROUP BY s.snapshot_ts
 """)
+
+BLOCK_TX_COVERAGE_SQL = """
+WITH first AS (SELECT block_hash, arg_min(x_block, seq) AS xb FROM blocks GROUP BY block_hash),
+listed AS (SELECT DISTINCT block_hash, xb.height AS height, xb.n_tx AS n_tx,
+                  unnest(xb.tx_indexes) AS tx_index FROM first),
+seen AS (SELECT DISTINCT x.tx_index AS tx_index FROM tx_typed WHERE x.tx_index IS NOT NULL)
+SELECT block_hash, any_value(height) AS height, any_value(n_tx) AS n_tx, count(*) AS n_listed,
+       count(seen.tx_index) AS n_seen, count(seen.tx_index) / count(*) AS coverage
+FROM listed LEFT JOIN seen USING (tx_index)
+WHERE listed.tx_index IS NOT NULL
+GROUP BY block_hash
+"""

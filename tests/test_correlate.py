@@ -66,7 +66,8 @@ def test_oracles_of_correlation(spark, sf001):
                     (P.confirmation_latency, P.CONFIRMATION_LATENCY_SQL),
                     (P.membership_tx_join, P.MEMBERSHIP_TX_JOIN_SQL),
                     (P.alert_confirmations, P.ALERT_CONFIRMATIONS_SQL),
-                    (P.unconfirmed_pool_snapshot, P.UNCONFIRMED_POOL_SNAPSHOT_SQL)]:
+                    (P.unconfirmed_pool_snapshot, P.UNCONFIRMED_POOL_SNAPSHOT_SQL),
+                    (P.block_tx_coverage, P.BLOCK_TX_COVERAGE_SQL)]:
         assert_same_rows(fn(spark, sf001), fetch(con, sql))
 
 
