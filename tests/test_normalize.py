@@ -192,3 +192,12 @@ def test_keyed_records_carry_whole_record(spark, sf001):
     back = keyed.select(F.col("key").alias("k"), F.from_json("value", typed.schema, JSON_OPTIONS).alias("r"))
     assert back.filter(F.col("k") != F.col("r.key")).count() == 0
     assert back.select("r.*").exceptAll(typed).count() == 0
+
+
+def test_kafka_helpers_refuse_without_connector(spark):
+    import pytest
+    from satflow.sources import kafka
+    if kafka.kafka_available(spark):
+        pytest.skip("connector present")
+    with pytest.raises(RuntimeError):
+        kafka.read_feed_stream(spark, "localhost:9092", "feed")
