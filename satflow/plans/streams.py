@@ -145,3 +145,14 @@ def stream_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
 def trends_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trend rows after two runs of the trend job sharing one checkpoint."""
     return ST.read_trend(spark, _run_trend_stream(spark, tables_dir, "trends_restart"))
+
+
+def stream_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The block correlation run as chained stream-stream joins, read back."""
+    base = run_dir(spark, "stream_correlation")
+    _twice(lambda: S.correlation_stream(
+        stream_table(spark, tables_dir, "block_members"),
+        stream_table(spark, tables_dir, "tx_typed"),
+        stream_table(spark, tables_dir, "blocks"),
+        f"{base}/joined", f"{base}/checkpoint"))
+    return spark.read.parquet(f"{base}/joined")

@@ -157,3 +157,44 @@ def write_trend_sinks(trend: DataFrame, base: str, batch_id: int) -> None:
         (chart.filter(F.col("indicator") == dest).drop("indicator")
          .write.mode("overwrite").parquet(f"{base}/{dest}/batch={batch_id}"))
     trend.unpersist()
+
+
+def correlation_stream(members: DataFrame, typed: DataFrame, blocks: DataFrame,
+                       out_dir: str, checkpoint: str, lateness: str = "1 day",
+                       width: str = C.JOIN_WINDOW, trigger: dict | None = None) -> StreamingQuery:
+    """The chained block correlation as stream-stream joins (append mode).
+
+    Every input is watermarked on its record time so join state is dropped
+    once no later record can match.  The second join is anchored on the
+    later of the first join's two times, which is not a watermarked column;
+    blocks are therefore joined on the watermarked membership time with a
+    band wide enough to contain every match (membership time less ``width``
+    to membership time plus twice ``width``), and the exact bound is applied
+    as a filter on the joined rows.  Output rows equal the batch correlation.
+    """
+    d = F.expr(f"INTERVAL {width}")
+    m = members.withWatermark("ts", lateness).select(
+        F.col("seq").alias("member_seq"), "block_hash",
+        F.col("tx_index").alias("m_tx_index"), F.col("ts").alias("member_ts"))
+    t = typed.withWatermark("ts", lateness).select(
+        F.col("seq").alias("tx_seq"), F.col("ts").alias("tx_ts"), "x",
+        F.col("x.tx_index").alias("tx_index"))
+    first = m.join(t, (m["m_tx_index"] == t["tx_index"])
+                   & (t["tx_ts"] >= m["member_ts"] - d) & (t["tx_ts"] <= m["member_ts"] + d),
+                   "inner").drop("m_tx_index")
+    # One event-time column per stream: membership time stays the event
+    # time, the transaction time is carried as a plain value.
+    first = first.withColumn("tx_ts", F.timestamp_micros(F.unix_micros("tx_ts")))
+    b = blocks.withWatermark("ts", lateness).select(
+        F.col("block_hash").alias("b_hash"), F.col("seq").alias("block_seq"),
+        F.col("ts").alias("block_ts"), F.col("x_block").alias("xblock"))
+    joined = first.join(b, (first["block_hash"] == b["b_hash"])
+                        & (b["block_ts"] >= first["member_ts"] - d)
+                        & (b["block_ts"] <= first["member_ts"] + d + d), "inner")
+    later = F.greatest("member_ts", "tx_ts")
+    exact = joined.filter((F.col("block_ts") >= later - d) & (F.col("block_ts") <= later + d))
+    out = exact.select("block_hash", F.lit(C.CORRELATION_TAG).alias("tag"), "tx_seq",
+                       "member_seq", "block_seq", "tx_index", "tx_ts", "member_ts", "block_ts",
+                       F.col("x").alias("xtx"), "xblock")
+    writer = out.writeStream.format("parquet").option("path", out_dir).outputMode("append")
+    return _start(writer, checkpoint, trigger)

@@ -119,3 +119,32 @@ def test_bar_stream_drops_records_behind_the_watermark(spark, data_root, scratch
     want = typed.sparkSession.createDataFrame(kept[["seq", "ts", "v"]])
     from satflow.operators import bars as B
     assert_same_rows(got, B.tumbling_bars(want, "v").toPandas())
+
+
+def test_stream_correlation_over_batches_equals_batch(spark, sf001, scratch):
+    from satflow.operators import correlate as C
+    from satflow.schemas import BLOCK_MEMBERS, BLOCKS
+    from satflow.sources.tables import read_block_members, read_blocks
+    tables = {"tx_typed": (read_tx_typed(spark, sf001), TX_TYPED),
+              "block_members": (read_block_members(spark, sf001), BLOCK_MEMBERS),
+              "blocks": (read_blocks(spark, sf001), BLOCKS)}
+    streams = {}
+    for name, (df, schema) in tables.items():
+        edges = df.select(F.unix_micros("ts").alias("u")).approxQuantile("u", [1 / 3, 2 / 3], 0.0)
+        bounds = [None] + edges + [None]
+        for i in range(3):
+            part = df
+            if bounds[i] is not None:
+                part = part.filter(F.unix_micros("ts") > bounds[i])
+            if bounds[i + 1] is not None:
+                part = part.filter(F.unix_micros("ts") <= bounds[i + 1])
+            part.coalesce(1).write.mode("append").parquet(f"{scratch}/{name}")
+        streams[name] = (spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
+                         .parquet(f"{scratch}/{name}"))
+    S.correlation_stream(streams["block_members"], streams["tx_typed"], streams["blocks"],
+                         f"{scratch}/out", f"{scratch}/cp").awaitTermination()
+    got = spark.read.parquet(f"{scratch}/out")
+    want = C.block_correlation(tables["block_members"][0], tables["tx_typed"][0],
+                               tables["blocks"][0])
+    assert got.count() == want.count() > 0
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
