@@ -232,6 +232,30 @@ def split_feed(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, bad
 
 
+def write_outcomes(feed: DataFrame, path: str) -> tuple[str, str]:
+    """Write the typed table and the quarantine table side by side, in one pass.
+
+    Both land under ``path`` as sibling folders ``outcome=typed`` and
+    ``outcome=quarantine`` of one partitioned write, so the feed is read and
+    parsed once and nothing is cached.  Returns the two folders.
+    """
+    tagged = _outcomes(parse_feed(distinct_messages(feed)))
+    out = tagged.select(
+        F.when(F.col("ok"), "typed").otherwise("quarantine").alias("outcome"),
+        "seq", "ts", "key", "op", "x",
+        F.when(~F.col("ok"), F.col("value")).alias("value"), "reason")
+    out.write.mode("overwrite").partitionBy("outcome").parquet(path)
+    return f"{path}/outcome=typed", f"{path}/outcome=quarantine"
+
+
+def read_typed_outcome(spark, folder: str) -> DataFrame:
+    return spark.read.parquet(folder).select("seq", "ts", "key", "op", "x")
+
+
+def read_quarantine_outcome(spark, folder: str) -> DataFrame:
+    return spark.read.parquet(folder).select("seq", "ts", "value", "reason")
+
+
 def flatten_inputs(typed: DataFrame) -> DataFrame:
     """One row per used input of each typed record, numbered from 0."""
     return typed.select(

@@ -14,8 +14,12 @@ from satflow.sources.tables import read_events, read_tx_typed
 
 
 def route_by_size(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each typed record with its size band; NULL and NaN totals dropped."""
-    return R.routed_rows(read_tx_typed(spark, tables_dir))
+    """Each typed record routed to its band's destination (six in all), read back.
+
+    NULL and NaN totals are dropped; the records are read with the fixed
+    record schema.
+    """
+    return routed_sink(spark, tables_dir)
 
 
 def threshold_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from satflow.plans import trends as TR
 from satflow.session import run_dir
+from satflow.sources.sinks import ensure_band_destinations
 from satflow.sources.tables import stream_table
 from satflow.streaming import jobs as S
 from satflow.streaming import trends as ST
@@ -38,6 +39,7 @@ def stream_route(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = run_dir(spark, "stream_route")
     _twice(lambda: S.route_stream(stream_table(spark, tables_dir, "tx_typed"),
                                   f"{base}/bands", f"{base}/checkpoint"))
+    ensure_band_destinations(spark, f"{base}/bands", S.ROUTED_SCHEMA)
     return spark.read.parquet(f"{base}/bands").select(
         "seq", "ts", "key", "total_input", F.col("category").cast("int").alias("category"))
 
@@ -116,7 +118,7 @@ def trend_sinks(spark: SparkSession, tables_dir: str) -> DataFrame:
     destination still holds every window once.
     """
     base = run_dir(spark, "trend_sinks")
-    trend = TR.trend_detection(spark, tables_dir)
+    trend = TR.trend_record(spark, tables_dir)
     for _ in range(2):
         S.write_trend_sinks(trend, base, 0)
     rows = spark.read.parquet(f"{base}/trend").select(

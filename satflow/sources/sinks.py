@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 AVRO_CLASS = "org.apache.spark.sql.avro.AvroFileFormat"
 
@@ -42,6 +43,28 @@ def keyed_records(df: DataFrame, key: str) -> DataFrame:
                      .alias("value"))
 
 
+# The six size bands, each with its own destination.
+BANDS = [1, 2, 3, 4, 5, 6]
+
+
+def ensure_band_destinations(spark: SparkSession, path: str, schema) -> None:
+    """Create an empty destination for every band that received no record."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    fields = [f for f in schema.fields if f.name != "category"]
+    empty = spark.createDataFrame([], T.StructType(fields))
+    for band in BANDS:
+        folder = f"{path}/category={band}"
+        p = jvm.org.apache.hadoop.fs.Path(folder)
+        if not p.getFileSystem(conf).exists(p):
+            empty.write.mode("overwrite").parquet(folder)
+
+
 def write_by_band(routed: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """One destination folder per band (``category=N``)."""
+    """One destination folder per band (``category=N``), six in all.
+
+    One pass writes every band that has records; bands without records get
+    an empty destination so consumers of any band find its table.
+    """
     routed.write.mode(mode).partitionBy("category").parquet(path)
+    ensure_band_destinations(routed.sparkSession, path, routed.schema)

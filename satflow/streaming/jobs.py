@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from satflow.operators import bars as B
@@ -42,6 +43,13 @@ def land_raw(feed: DataFrame, table_dir: str, checkpoint: str,
     return _start(writer, checkpoint, trigger)
 
 
+# Columns of routed records.
+ROUTED_SCHEMA = T.StructType([
+    T.StructField("seq", T.LongType()), T.StructField("ts", T.TimestampType()),
+    T.StructField("key", T.StringType()), T.StructField("total_input", T.DoubleType()),
+    T.StructField("category", T.IntegerType())])
+
+
 def route_stream(typed: DataFrame, out_dir: str, checkpoint: str,
                  trigger: dict | None = None) -> StreamingQuery:
     """Route records into one destination folder per band (``category=N``)."""

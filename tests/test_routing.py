@@ -58,3 +58,30 @@ def test_bands_partition_records(spark, data_root):
     kept = R.routed_rows(typed).count()
     dropped = typed.filter(F.col("x.total_input").isNull() | F.isnan("x.total_input")).count()
     assert kept + dropped == typed.count()
+
+
+def test_six_band_destinations_even_when_empty(spark, scratch):
+    import os
+    from satflow.sources.sinks import write_by_band
+    rows = spark.createDataFrame(
+        [(1, "k1", 0.5, 1), (2, "k2", 5.0, 2)],
+        "seq bigint, key string, total_input double, category int")
+    write_by_band(rows, f"{scratch}/bands")
+    assert sorted(d for d in os.listdir(f"{scratch}/bands") if d.startswith("category=")) == \
+        [f"category={b}" for b in range(1, 7)]
+    back = spark.read.parquet(f"{scratch}/bands")
+    assert back.count() == 2
+
+
+def test_quarantine_written_beside_typed(spark, sf001):
+    from satflow.operators import normalize as N
+    from satflow.session import run_dir
+    from satflow.sources.tables import read_tx_feed
+    feed = read_tx_feed(spark, sf001)
+    typed_dir, bad_dir = N.write_outcomes(feed, run_dir(spark, "outcomes-test"))
+    import os.path
+    assert os.path.dirname(typed_dir) == os.path.dirname(bad_dir)
+    good, bad = N.split_feed(feed)
+    assert N.read_typed_outcome(spark, typed_dir).exceptAll(good).count() == 0
+    assert N.read_quarantine_outcome(spark, bad_dir).exceptAll(bad).count() == 0
+    assert N.read_typed_outcome(spark, typed_dir).count() == good.count()
