@@ -158,3 +158,12 @@ def stream_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
         stream_table(spark, tables_dir, "blocks"),
         f"{base}/joined", f"{base}/checkpoint"))
     return spark.read.parquet(f"{base}/joined")
+
+
+def stream_normalize(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed records from the continuous normalization job, read back."""
+    base = run_dir(spark, "stream_normalize")
+    _twice(lambda: S.normalize_stream(stream_table(spark, tables_dir, "tx_feed"),
+                                      f"{base}/outcomes", f"{base}/checkpoint"))
+    return spark.read.parquet(f"{base}/outcomes/outcome=typed").select(
+        "seq", "ts", "key", "op", "x")

@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from satflow.operators import bars as B
 from satflow.operators import correlate as C
 from satflow.operators import indicators as I
+from satflow.operators import normalize as N
 from satflow.operators import routing as R
 
 # Separator between alert texts in the severity logs; alert texts contain
@@ -206,3 +207,28 @@ def correlation_stream(members: DataFrame, typed: DataFrame, blocks: DataFrame,
                        F.col("x").alias("xtx"), "xblock")
     writer = out.writeStream.format("parquet").option("path", out_dir).outputMode("append")
     return _start(writer, checkpoint, trigger)
+
+
+def normalize_stream(feed: DataFrame, out_dir: str, checkpoint: str, lateness: str = "1 day",
+                     trigger: dict | None = None) -> StreamingQuery:
+    """Normalize the feed continuously: typed records and quarantine side by side.
+
+    Landed copies share seq and record time, so they are dropped within the
+    watermark (``dropDuplicatesWithinWatermark`` keeps state only for the
+    lateness bound).  Each micro-batch is parsed once and written to
+    ``out_dir/outcome=typed/batch=<id>`` and ``out_dir/outcome=quarantine/
+    batch=<id>``; a replayed batch overwrites its own folders.
+    """
+    unique = feed.withWatermark("ts", lateness).dropDuplicatesWithinWatermark(["seq"])
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        tagged = N._outcomes(N.parse_feed(batch))
+        out = tagged.select(
+            F.when(F.col("ok"), "typed").otherwise("quarantine").alias("outcome"),
+            F.lit(batch_id).alias("batch"),
+            "seq", "ts", "key", "op", "x",
+            F.when(~F.col("ok"), F.col("value")).alias("value"), "reason")
+        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("outcome", "batch").parquet(out_dir))
+
+    return _start(unique.writeStream.foreachBatch(write_batch), checkpoint, trigger)

@@ -148,3 +148,24 @@ def test_stream_correlation_over_batches_equals_batch(spark, sf001, scratch):
                                tables["blocks"][0])
     assert got.count() == want.count() > 0
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_stream_normalize_drops_copies_across_batches(spark, sf001, scratch):
+    from satflow.operators import normalize as N
+    from satflow.schemas import TX_FEED
+    from satflow.sources.tables import read_tx_feed
+    feed = read_tx_feed(spark, sf001)
+    cut = feed.approxQuantile("seq", [0.5], 0.0)[0]
+    feed.filter(F.col("seq") <= cut).coalesce(1).write.parquet(f"{scratch}/feed/part=1")
+    feed.filter(F.col("seq") > cut).coalesce(1).write.parquet(f"{scratch}/feed/part=2")
+    # A later file repeats landed rows of the first one (same seq, ts, value).
+    feed.filter(F.col("seq") <= cut).coalesce(1).write.parquet(f"{scratch}/feed/part=3")
+    src = (spark.readStream.schema(TX_FEED).option("maxFilesPerTrigger", 1)
+           .option("recursiveFileLookup", "true").parquet(f"{scratch}/feed"))
+    S.normalize_stream(src, f"{scratch}/out", f"{scratch}/cp").awaitTermination()
+    typed = spark.read.parquet(f"{scratch}/out/outcome=typed").select("seq", "ts", "key", "op", "x")
+    bad = spark.read.parquet(f"{scratch}/out/outcome=quarantine").select("seq", "ts", "value", "reason")
+    good_want, bad_want = N.split_feed(feed)
+    assert typed.count() == good_want.count() and bad.count() == bad_want.count()
+    assert typed.exceptAll(good_want).count() == 0
+    assert bad.exceptAll(bad_want).count() == 0
