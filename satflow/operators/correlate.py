@@ -73,7 +73,11 @@ def block_correlation(members: DataFrame, typed: DataFrame, blocks: DataFrame,
     block_hash, tag, tx_seq, member_seq, block_seq, tx_index, tx_ts,
     member_ts, block_ts, xtx (the transaction body) and xblock.
     """
-    first = membership_tx_join(members, typed, width)
+    return join_blocks(membership_tx_join(members, typed, width), blocks, width)
+
+
+def join_blocks(first: DataFrame, blocks: DataFrame, width: str = JOIN_WINDOW) -> DataFrame:
+    """The second join, from the rows of :func:`membership_tx_join`."""
     b = blocks.select(F.col("block_hash").alias("b_hash"), F.col("seq").alias("block_seq"),
                       F.col("ts").alias("block_ts"), F.col("x_block").alias("xblock"))
     d = _interval(width)
@@ -93,9 +97,9 @@ def correlation_misses(typed: DataFrame, members: DataFrame, blocks: DataFrame,
     t = typed.select("seq", "key", F.col("x.tx_index").alias("tx_index"))
     listed = (members.filter(F.col("tx_index").isNotNull())
               .select(F.col("tx_index").alias("_m_idx")).distinct())
-    paired = (membership_tx_join(members, typed, width)
-              .select(F.col("tx_seq").alias("_p_seq")).distinct())
-    matched = (block_correlation(members, typed, blocks, width)
+    first = membership_tx_join(members, typed, width)
+    paired = first.select(F.col("tx_seq").alias("_p_seq")).distinct()
+    matched = (join_blocks(first, blocks, width)
                .select(F.col("tx_seq").alias("_c_seq")).distinct())
     flagged = (t.join(listed, t["tx_index"] == listed["_m_idx"], "left")
                .join(paired, t["seq"] == paired["_p_seq"], "left")
