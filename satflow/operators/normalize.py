@@ -26,6 +26,28 @@ _USED_OUTS = "_used_outs"
 
 HEADER_LONGS = ["lock_time", "ver", "size", "time", "tx_index", "vin_sz", "vout_sz"]
 
+# The JSON type shape of a well-formed input and output element.  An element
+# with exactly this shape passes every field check, so the checks run only
+# for elements that differ (digit strings, NaN text, missing or extra fields).
+CANONICAL_INPUT = ('{"sequence":1,"script":"s","prev_out":{"spent":true,"tx_index":1,'
+                   '"type":0,"addr":"a","value":1,"n":0,"script":"p"}}')
+CANONICAL_OUTPUT = '{"spent":false,"tx_index":1,"type":0,"addr":"a","value":1,"n":0,"script":"o"}'
+
+# Typed forms the used elements are cast to in one step each.
+INPUT_ARRAY_TYPE = ("array<struct<sequence:bigint,script:string,prev_out:struct<spent:boolean,"
+                    "tx_index:bigint,type:bigint,addr:string,value:double,n:bigint,"
+                    "script:string>>>")
+OUTPUT_ARRAY_TYPE = ("array<struct<spent:boolean,tx_index:bigint,type:bigint,addr:string,"
+                     "value:bigint,n:bigint,script:string>>")
+
+
+_CANON_IN = "_canon_in"
+_CANON_OUT = "_canon_out"
+
+
+def _shape_is(e: str, canonical_col: str) -> str:
+    return f"(schema_of_variant({e}) = {canonical_col})"
+
 
 def _input_ok(e: str) -> str:
     """Every field a used input must carry, with its JSON type."""
@@ -59,35 +81,6 @@ def _output_ok(e: str) -> str:
     return " AND ".join(checks)
 
 
-def _input_struct(e: str) -> str:
-    return (
-        "named_struct("
-        f"'sequence', {J.get(e, '$.sequence', 'bigint')}, "
-        f"'script', {J.get(e, '$.script', 'string')}, "
-        "'prev_out', named_struct("
-        f"'spent', {J.get(e, '$.prev_out.spent', 'boolean')}, "
-        f"'tx_index', {J.get(e, '$.prev_out.tx_index', 'bigint')}, "
-        f"'type', {J.get(e, '$.prev_out.type', 'bigint')}, "
-        f"'addr', {J.get(e, '$.prev_out.addr', 'string')}, "
-        f"'value', {J.get(e, '$.prev_out.value', 'double')} / {SATOSHI_PER_BTC}D, "
-        f"'n', {J.get(e, '$.prev_out.n', 'bigint')}, "
-        f"'script', {J.get(e, '$.prev_out.script', 'string')}))"
-    )
-
-
-def _output_struct(e: str) -> str:
-    return (
-        "named_struct("
-        f"'spent', {J.get(e, '$.spent', 'boolean')}, "
-        f"'tx_index', {J.get(e, '$.tx_index', 'bigint')}, "
-        f"'type', {J.get(e, '$.type', 'bigint')}, "
-        f"'addr', {J.string_or_default(e, '$.addr', 'null')}, "
-        f"'value', CAST({J.get(e, '$.value', 'bigint')} AS DOUBLE) / {SATOSHI_PER_BTC}D, "
-        f"'n', {J.get(e, '$.n', 'bigint')}, "
-        f"'script', {J.get(e, '$.script', 'string')})"
-    )
-
-
 def _reason_sql() -> str:
     """First failed check, in reading order; NULL for a valid message."""
     d = _DOC
@@ -107,11 +100,13 @@ def _reason_sql() -> str:
         (f"{_OUTS} IS NULL", "'out missing or not an array'"),
         (f"{_VIN} > size({_INS})", "'vin_sz larger than inputs'"),
         (f"{_VOUT} > size({_OUTS})", "'vout_sz larger than out'"),
-        (f"NOT forall({_USED_INS}, e -> {_input_ok('e')})",
-         "'input field missing or of the wrong type'"),
-        (f"NOT forall({_USED_INS}, e -> {_input_addr_ok('e')})",
-         "'input addr null or absent'"),
-        (f"NOT forall({_USED_OUTS}, e -> {_output_ok('e')})",
+        (f"NOT forall({_USED_INS}, e -> {_shape_is('e', _CANON_IN)} "
+         f"OR ({_input_ok('e')} AND {_input_addr_ok('e')}))",
+         f"CASE WHEN NOT forall({_USED_INS}, e -> {_input_ok('e')}) "
+         "THEN 'input field missing or of the wrong type' "
+         "ELSE 'input addr null or absent' END"),
+        (f"NOT forall({_USED_OUTS}, e -> {_shape_is('e', _CANON_OUT)} "
+         f"OR {_output_ok('e')})",
          "'output field missing or of the wrong type'"),
     ]
     whens = " ".join(f"WHEN coalesce({cond}, true) THEN {reason}" for cond, reason in rules)
@@ -143,6 +138,9 @@ def parse_feed(feed: DataFrame, value_col: str = "value",
         F.expr(J.get(d, "$.x.out", "array<variant>")).alias(_OUTS),
         F.expr(J.get(d, "$.x.vin_sz", "bigint")).alias(_VIN),
         F.expr(J.get(d, "$.x.vout_sz", "bigint")).alias(_VOUT),
+        # Folded to constants once, outside the per-element lambdas.
+        F.expr(f"schema_of_variant(parse_json('{CANONICAL_INPUT}'))").alias(_CANON_IN),
+        F.expr(f"schema_of_variant(parse_json('{CANONICAL_OUTPUT}'))").alias(_CANON_OUT),
     )
     used = arrays.select(
         "*",
@@ -150,8 +148,21 @@ def parse_feed(feed: DataFrame, value_col: str = "value",
         F.expr(f"slice({_OUTS}, 1, greatest(coalesce({_VOUT}, 0), 0))").alias(_USED_OUTS),
     ).withColumn("reason", F.expr(_reason_sql()))
 
-    inputs = F.expr(f"transform({_USED_INS}, e -> {_input_struct('e')})")
-    outputs = F.expr(f"transform({_USED_OUTS}, e -> {_output_struct('e')})")
+    n_in = f"greatest(coalesce({_VIN}, 0), 0)"
+    n_out = f"greatest(coalesce({_VOUT}, 0), 0)"
+    typed_ins = f"slice({J.get(d, '$.x.inputs', INPUT_ARRAY_TYPE)}, 1, {n_in})"
+    typed_outs = f"slice({J.get(d, '$.x.out', OUTPUT_ARRAY_TYPE)}, 1, {n_out})"
+    inputs = F.expr(
+        f"transform({typed_ins}, e -> named_struct('sequence', e.sequence, 'script', e.script, "
+        "'prev_out', named_struct('spent', e.prev_out.spent, 'tx_index', e.prev_out.tx_index, "
+        "'type', e.prev_out.type, 'addr', e.prev_out.addr, "
+        f"'value', e.prev_out.value / {SATOSHI_PER_BTC}D, 'n', e.prev_out.n, "
+        "'script', e.prev_out.script)))")
+    out_addr = J.string_or_default(f"{_USED_OUTS}[i]", "$.addr", "null")
+    outputs = F.expr(
+        f"transform({typed_outs}, (o, i) -> named_struct('spent', o.spent, "
+        f"'tx_index', o.tx_index, 'type', o.type, 'addr', {out_addr}, "
+        f"'value', CAST(o.value AS DOUBLE) / {SATOSHI_PER_BTC}D, 'n', o.n, 'script', o.script))")
     header = [F.expr(J.get(d, f"$.x.{n}", "bigint")).alias(n) for n in HEADER_LONGS]
     body = used.select(
         "*",
