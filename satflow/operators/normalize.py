@@ -310,7 +310,7 @@ def _satoshi_sum_sql(array_sql: str) -> str:
 
 
 def transaction_totals(feed: DataFrame) -> DataFrame:
-    """Per valid message: reference-order BTC totals beside exact satoshi totals.
+    """Per valid message: left-to-right BTC totals beside exact satoshi totals.
 
     The satoshi sums come from the message's own integer amounts, so they are
     exact; the BTC totals are the left-to-right double sums that decide the

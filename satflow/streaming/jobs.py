@@ -121,7 +121,7 @@ def bars_stream(typed: DataFrame, out_dir: str, checkpoint: str, lateness: str =
     The watermark after each micro-batch is the latest event time seen less
     ``lateness``.  A record is dropped as late when its window ended before
     the watermark that was in force when the previous micro-batch ran (Spark
-    judges late rows one batch behind the watermark it uses to evict state).
+    treats rows as late one batch behind the watermark it uses to evict state).
     The latest version of a window is the one with the highest batch id (see
     :func:`latest_bars`).
     """

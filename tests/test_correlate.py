@@ -58,7 +58,7 @@ def test_membership_explode_keeps_nulls(spark):
     assert BLOCK_MEMBERS.fieldNames()[:3] == ["seq", "ts", "block_hash"]
 
 
-def test_oracles_of_correlation(spark, sf001):
+def test_matches_duckdb_statements_of_correlation(spark, sf001):
     con = duck(sf001)
     for fn, sql in [(P.block_membership, P.BLOCK_MEMBERSHIP_SQL),
                     (P.correlation_misses, P.CORRELATION_MISSES_SQL),

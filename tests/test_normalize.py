@@ -54,7 +54,7 @@ def normalize_one(spark, message):
     return good.collect(), bad.collect()
 
 
-def test_reference_order_totals(spark):
+def test_left_to_right_totals(spark):
     good, bad = normalize_one(spark, json.dumps(BASE))
     assert not bad
     x = good[0]["x"]
@@ -165,7 +165,7 @@ def test_satoshi_totals_are_exact(spark, sf001):
             assert abs(r.total_input - r.sat_input / 1e8) <= 1e-9 * max(1.0, r.total_input)
 
 
-def test_oracles_of_flattening(spark, sf001, data_root):
+def test_matches_duckdb_statements_of_flattening(spark, sf001, data_root):
     from satflow.plans import feed
     from helpers import assert_same_rows, duck, fetch
     for tables in (sf001, f"{data_root}/odd"):

@@ -42,7 +42,7 @@ def test_percent_in_data_is_copied(spark):
     assert "k%s" in msg and "100%" in msg
 
 
-def test_oracles_of_routing(spark, sf001):
+def test_matches_duckdb_statements_of_routing(spark, sf001):
     from satflow.plans import routing as P
     con = duck(sf001)
     for fn, sql in [(P.route_by_size, P.ROUTE_BY_SIZE_SQL), (P.band_summary, P.BAND_SUMMARY_SQL),

@@ -98,7 +98,7 @@ def test_bar_stream_drops_records_behind_the_watermark(spark, data_root, scratch
         "window_start", "window_end", "n", "total", "open", "high", "low", "close")
 
     # Expected: the watermark after a batch is the latest event time so far
-    # less ten minutes.  Input rows are judged late against the watermark
+    # less ten minutes.  Input rows count as late against the watermark
     # that was current when the previous batch ran (Spark keeps separate
     # watermarks for late rows and for state eviction), and a late row's
     # window must have ended by then.

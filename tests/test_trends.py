@@ -88,7 +88,7 @@ def test_indicators_stay_in_range(spark, sf001):
         assert ((v >= -1e-9) & (v <= 100 + 1e-9)).all(), c
 
 
-def test_oracles_of_bars(spark, sf001):
+def test_matches_duckdb_statements_of_bars(spark, sf001):
     con = duck(sf001)
     for fn, sql in [(P.tumbling_bars, P.TUMBLING_BARS_SQL), (P.bars_by_relay, P.BARS_BY_RELAY_SQL),
                     (P.events_hourly_bars, P.EVENTS_HOURLY_BARS_SQL),
