@@ -111,3 +111,26 @@ def test_chart_series_parse_back(spark, sf001):
             assert want is None or math.isnan(want)
         else:
             assert math.isclose(float(r.value), float(want), rel_tol=1e-6)
+
+
+def test_hot_bucket_split_keeps_results(spark):
+    import random
+    rng = random.Random(7)
+    base = 1704067200.0
+    rows = []
+    # A burst: most records fall in one second; the rest spread over a minute.
+    for i in range(400):
+        rows.append((i, base + 5 + rng.random(), float(rng.randint(1, 50))))
+    for i in range(400, 460):
+        rows.append((i, base + rng.random() * 60, float(rng.randint(1, 50))))
+    rows.append((460, base + 5.5, 7.0))
+    rows.append((461, base + 5.5, 9.0))  # same time as the row before: ties go by seq
+    df = spark.createDataFrame(rows, "seq bigint, t double, v double").selectExpr(
+        "timestamp_micros(CAST(round(t * 1000000) AS bigint)) AS ts", "seq", "v")
+    slices = B._bucketed(df, "v", "10 seconds", None, "ts", (), max_bucket_rows=25)
+    hot_second = slices.filter("floor(unix_micros(ts) / 1000000) = 1704067205")
+    assert hot_second.select("_b").distinct().count() > 1
+    for fn in (B.scanned_bars, B.running_bars):
+        whole = fn(df, "v", "10 seconds").toPandas()
+        split = fn(df, "v", "10 seconds", max_bucket_rows=25).toPandas()
+        assert_same_rows(split, whole)
