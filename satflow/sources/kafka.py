@@ -4,31 +4,17 @@ The jobs take DataFrames, so a Kafka topic can stand in for a landed table:
 the feed becomes ``(seq, ts, value)`` from the topic's offset, timestamp and
 value, and typed records leave as ``(key, value)`` rows from
 :func:`satflow.sources.sinks.keyed_records`.  The connector
-(``spark-sql-kafka``) must be on the classpath; without it these helpers
-raise at once with a clear message instead of failing inside a query.
+(``spark-sql-kafka``) must be on the classpath; without it the source
+raises at once with a clear message instead of failing inside a query.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-KAFKA_PROVIDER = "org.apache.spark.sql.kafka010.KafkaSourceProvider"
-
-
-def kafka_available(spark: SparkSession) -> bool:
-    try:
-        spark.sparkContext._jvm.java.lang.Class.forName(KAFKA_PROVIDER)
-    except Exception:
-        return False
-    return True
-
-
-def _require(spark: SparkSession) -> None:
-    if not kafka_available(spark):
-        raise RuntimeError("the Kafka connector (spark-sql-kafka) is not on the classpath")
-
 
 def read_feed_stream(spark: SparkSession, servers: str, topic: str,
                      starting_offsets: str = "earliest") -> DataFrame:
@@ -37,12 +23,15 @@ def read_feed_stream(spark: SparkSession, servers: str, topic: str,
     ``seq`` combines partition and offset so that it is unique per message
     and replays of the same offset keep the same ``seq``.
     """
-    _require(spark)
-    raw = (spark.readStream.format("kafka")
-           .option("kafka.bootstrap.servers", servers)
-           .option("subscribe", topic)
-           .option("startingOffsets", starting_offsets)
-           .load())
+    try:
+        raw = (spark.readStream.format("kafka")
+               .option("kafka.bootstrap.servers", servers)
+               .option("subscribe", topic)
+               .option("startingOffsets", starting_offsets)
+               .load())
+    except AnalysisException as exc:
+        raise RuntimeError(
+            "the Kafka connector (spark-sql-kafka) is not on the classpath") from exc
     seq = F.col("partition").cast("bigint") * F.lit(1 << 40) + F.col("offset")
     return raw.select(seq.alias("seq"), F.col("timestamp").alias("ts"),
                       F.col("value").cast("string").alias("value"))
@@ -50,7 +39,6 @@ def read_feed_stream(spark: SparkSession, servers: str, topic: str,
 
 def write_keyed_stream(keyed: DataFrame, servers: str, topic: str) -> DataStreamWriter:
     """A stream writer of ``(key, value)`` rows to a topic (start it with a checkpoint)."""
-    _require(keyed.sparkSession)
     return (keyed.writeStream.format("kafka")
             .option("kafka.bootstrap.servers", servers)
             .option("topic", topic))

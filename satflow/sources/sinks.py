@@ -1,12 +1,12 @@
 """Record sinks: Avro files, keyed records, per-band fan-out.
 
-Avro is written through Spark's Avro file format.  When the ``avro`` short
-name is not registered (the spark-avro package is not on the classpath), the
-format's class name is used, which the bundled Avro library serves.
+Avro is written through Spark's Avro file format, named by its class so it
+works whether or not the ``avro`` short name is registered.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,22 +17,13 @@ AVRO_CLASS = "org.apache.spark.sql.avro.AvroFileFormat"
 JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
-def _avro_format(spark: SparkSession) -> str:
-    jvm = spark.sparkContext._jvm
-    try:
-        jvm.java.lang.Class.forName("org.apache.spark.sql.avro.AvroFileFormat")
-    except Exception:
-        return "avro"
-    return AVRO_CLASS
-
-
 def write_avro(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Store records as Avro files (the registry-free form of Avro publishing)."""
-    df.write.mode(mode).format(_avro_format(df.sparkSession)).save(path)
+    df.write.mode(mode).format(AVRO_CLASS).save(path)
 
 
 def read_avro(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.format(_avro_format(spark)).load(path)
+    return spark.read.format(AVRO_CLASS).load(path)
 
 
 def keyed_records(df: DataFrame, key: str) -> DataFrame:
@@ -49,15 +40,16 @@ BANDS = [1, 2, 3, 4, 5, 6]
 
 def ensure_band_destinations(spark: SparkSession, path: str, schema) -> None:
     """Create an empty destination for every band that received no record."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    try:
+        present = {r.category for r in
+                   spark.read.parquet(path).select("category").distinct().collect()}
+    except AnalysisException:
+        present = set()
     fields = [f for f in schema.fields if f.name != "category"]
     empty = spark.createDataFrame([], T.StructType(fields))
     for band in BANDS:
-        folder = f"{path}/category={band}"
-        p = jvm.org.apache.hadoop.fs.Path(folder)
-        if not p.getFileSystem(conf).exists(p):
-            empty.write.mode("overwrite").parquet(folder)
+        if band not in present:
+            empty.write.mode("overwrite").parquet(f"{path}/category={band}")
 
 
 def write_by_band(routed: DataFrame, path: str, mode: str = "overwrite") -> None:
