@@ -88,15 +88,10 @@ def test_trend_stream_finalizes_across_batches_and_restart(spark, sf001, scratch
     assert chart.count() == 3 * want.count()
 
 
-def test_bar_stream_drops_records_behind_the_watermark(spark, data_root, scratch):
+def _kept_after_watermark(typed, parts):
+    """Records a ten-minute watermark keeps when the table arrives in
+    ``parts`` seq-ordered micro-batches, and the final watermark."""
     import pandas as pd
-    parts = 8
-    typed = _land_in_files(spark, f"{data_root}/sf0.1", f"{scratch}/src", parts=parts)
-    src = spark.readStream.schema(TX_TYPED).option("maxFilesPerTrigger", 1).parquet(f"{scratch}/src")
-    S.bars_stream(src, f"{scratch}/bars", f"{scratch}/cp", lateness="10 minutes").awaitTermination()
-    got = S.latest_bars(spark.read.parquet(f"{scratch}/bars")).select(
-        "window_start", "window_end", "n", "total", "open", "high", "low", "close")
-
     # Expected: the watermark after a batch is the latest event time so far
     # less ten minutes.  Input rows count as late against the watermark
     # that was current when the previous batch ran (Spark keeps separate
@@ -116,9 +111,34 @@ def test_bar_stream_drops_records_behind_the_watermark(spark, data_root, scratch
         marks.append(latest - pd.Timedelta(minutes=10))
     kept = pd.concat(kept)
     assert len(kept) < len(rows), "the replay should hold records later than ten minutes"
-    want = typed.sparkSession.createDataFrame(kept[["seq", "ts", "v"]])
+    return typed.sparkSession.createDataFrame(kept[["seq", "ts", "v"]]), marks[-1]
+
+
+def test_bar_stream_drops_records_behind_the_watermark(spark, data_root, scratch):
+    from satflow.operators import bars as B
+    parts = 8
+    typed = _land_in_files(spark, f"{data_root}/sf0.1", f"{scratch}/src", parts=parts)
+    src = spark.readStream.schema(TX_TYPED).option("maxFilesPerTrigger", 1).parquet(f"{scratch}/src")
+    S.bars_stream(src, f"{scratch}/bars", f"{scratch}/cp", lateness="10 minutes").awaitTermination()
+    got = S.latest_bars(spark.read.parquet(f"{scratch}/bars")).select(
+        "window_start", "window_end", "n", "total", "open", "high", "low", "close")
+    kept, _ = _kept_after_watermark(typed, parts)
+    assert_same_rows(got, B.tumbling_bars(kept, "v").toPandas())
+
+
+def test_closed_bars_emit_each_window_once_after_the_watermark(spark, data_root, scratch):
     from satflow.operators import bars as B
-    assert_same_rows(got, B.tumbling_bars(want, "v").toPandas())
+    parts = 8
+    typed = _land_in_files(spark, f"{data_root}/sf0.1", f"{scratch}/src", parts=parts)
+    src = spark.readStream.schema(TX_TYPED).option("maxFilesPerTrigger", 1).parquet(f"{scratch}/src")
+    S.closed_bars_stream(src, f"{scratch}/bars", f"{scratch}/cp",
+                         lateness="10 minutes").awaitTermination()
+    got = spark.read.parquet(f"{scratch}/bars").select(
+        "window_start", "window_end", "n", "total", "open", "high", "low", "close")
+    assert got.count() == got.select("window_start").distinct().count()
+    kept, final_mark = _kept_after_watermark(typed, parts)
+    want = B.tumbling_bars(kept, "v").filter(F.col("window_end") <= F.lit(final_mark))
+    assert_same_rows(got, want.toPandas())
 
 
 def test_stream_correlation_over_batches_equals_batch(spark, sf001, scratch):
