@@ -75,11 +75,13 @@ def confirmation_features(typed: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def confirmation_time_model(typed: DataFrame, members: DataFrame,
-                            train_share: float = 0.75) -> DataFrame:
+                            test_slices: int = 1, slices: int = 4) -> DataFrame:
     """Fit log wait time on fee rate, size and pool size; predict every row.
 
-    Training uses the earliest ``train_share`` of transactions by first
-    sighting; the rest are held out (``split = 'test'``) to measure accuracy.
+    Transactions are held out by a hash of their index (``test_slices`` of
+    ``slices``, ``split = 'test'``) to measure accuracy.  A split by time
+    would test only on the end of the span, where every confirmed wait is
+    short because later confirmations fall outside the data.
     """
     feats = confirmation_features(typed, members).select(
         "*",
@@ -87,9 +89,8 @@ def confirmation_time_model(typed: DataFrame, members: DataFrame,
         F.log1p(F.col("size").cast("double")).alias("f_size"),
         F.log1p(F.col("pool_pending").cast("double")).alias("f_pool"),
         F.log1p(F.col("wait_s")).alias("label"))
-    cutoff = feats.select(F.percentile_approx(F.unix_micros("seen_ts"), train_share)).scalar()
-    feats = feats.withColumn(
-        "split", F.when(F.unix_micros("seen_ts") <= F.lit(cutoff), "train").otherwise("test"))
+    held_out = F.pmod(F.xxhash64("tx_index"), F.lit(slices)) < test_slices
+    feats = feats.withColumn("split", F.when(held_out, "test").otherwise("train"))
     assembler = VectorAssembler(inputCols=["f_rate", "f_size", "f_pool"], outputCol="features")
     model = Pipeline(stages=[assembler, LinearRegression(regParam=0.01)]).fit(
         feats.filter(F.col("split") == "train"))

@@ -134,3 +134,16 @@ def test_hot_bucket_split_keeps_results(spark):
         whole = fn(df, "v", "10 seconds").toPandas()
         split = fn(df, "v", "10 seconds", max_bucket_rows=25).toPandas()
         assert_same_rows(split, whole)
+
+
+def test_trend_sinks_hold_each_window_once(spark, sf001):
+    from satflow.plans import streams
+    rows = streams.trend_sinks(spark, sf001).toPandas()
+    windows = set(P.trend_record(spark, sf001).toPandas().window_start)
+    assert set(rows.dest) == {"trend", "AD", "RSI", "ADX"}
+    for dest, part in rows.groupby("dest"):
+        assert len(part) == len(windows) and set(part.window_start) == windows
+        if dest == "trend":
+            assert part.n.notna().all() and part.value.isna().all()
+        else:
+            assert part.n.isna().all()
