@@ -60,12 +60,19 @@ def route_stream(typed: DataFrame, out_dir: str, checkpoint: str,
     return _start(writer, checkpoint, trigger)
 
 
+def _echo_partition(rows) -> None:
+    """Print each alert of one partition on the console of the task running it."""
+    for row in rows:
+        print(row[0], flush=True)
+
+
 def alert_stream(typed: DataFrame, alerts_dir: str, log_dir: str, checkpoint: str,
-                 trigger: dict | None = None, echo_rows: int = 1000) -> StreamingQuery:
+                 trigger: dict | None = None) -> StreamingQuery:
     """Raise alerts, append them to one text log per severity, echo them.
 
     ``alerts_dir`` keeps the alert rows; ``log_dir/severity=S`` holds the
-    logs.  The console echo shows up to ``echo_rows`` alerts per batch.
+    logs.  Every alert is echoed to the console by the task that holds it,
+    so the echo is whole without passing alerts through the driver.
     """
     alerts = R.threshold_alerts(typed)
 
@@ -77,7 +84,7 @@ def alert_stream(typed: DataFrame, alerts_dir: str, log_dir: str, checkpoint: st
          .text(_batch_dir(log_dir, batch_id)))
         echo = batch.select(F.concat(F.when(F.col("severity") == "ALERT_high", "1) ")
                                      .otherwise("2) "), F.col("message")).alias("alert"))
-        echo.show(echo_rows, truncate=False)
+        echo.foreachPartition(_echo_partition)
         batch.unpersist()
 
     return _start(alerts.writeStream.foreachBatch(write_batch), checkpoint, trigger)
