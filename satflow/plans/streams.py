@@ -19,6 +19,10 @@ from satflow.streaming import jobs as S
 from satflow.streaming import trends as ST
 
 
+# Columns of the bar destinations.
+BAR_OUTPUT = ["window_start", "window_end", "n", "total", "open", "high", "low", "close"]
+
+
 def _twice(start) -> None:
     """Run a job to the end of its input, then restart it from its checkpoint."""
     for _ in range(2):
