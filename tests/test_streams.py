@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+import shutil
+
 from pyspark.sql import functions as F
 
 from satflow.operators import routing as R
@@ -26,22 +29,36 @@ def _land_in_files(spark, sf001, folder, parts=4):
     return typed
 
 
+_LANDED = [0]
+
+
+def _land_copy(src: str, dst: str) -> None:
+    """Copy a file into a stream source with a later modification time than
+    any file landed before it, so the source reads files in landing order."""
+    shutil.copy(src, dst)
+    _LANDED[0] += 1
+    stamp = 1_700_000_000 + _LANDED[0]
+    os.utime(dst, (stamp, stamp))
+
+
 def test_route_and_summary_survive_restart(spark, sf001, scratch):
-    typed = _land_in_files(spark, sf001, f"{scratch}/src")
+    typed = _land_in_files(spark, sf001, f"{scratch}/staged")
+    files = sorted((f for f in os.listdir(f"{scratch}/staged") if f.endswith(".parquet")),
+                   key=lambda f: os.path.getmtime(f"{scratch}/staged/{f}"))
+    os.makedirs(f"{scratch}/src")
+
     def src():
         return (spark.readStream.schema(TX_TYPED).option("maxFilesPerTrigger", 1)
                 .parquet(f"{scratch}/src"))
-    # First run handles one file and stops; later runs resume from the checkpoint.
-    S.route_stream(src(), f"{scratch}/bands", f"{scratch}/cp",
-                   trigger={"once": True}).awaitTermination()
-    for _ in range(2):
+    # The jobs stop after the first half of the log; the rest lands; they resume.
+    for stage in (files[: len(files) // 2], files[len(files) // 2:]):
+        for name in stage:
+            _land_copy(f"{scratch}/staged/{name}", f"{scratch}/src/{name}")
         S.route_stream(src(), f"{scratch}/bands", f"{scratch}/cp").awaitTermination()
+        S.band_summary_stream(src(), f"{scratch}/summary", f"{scratch}/cp2").awaitTermination()
     got = spark.read.parquet(f"{scratch}/bands").select(
         "seq", "ts", "key", "total_input", F.col("category").cast("int").alias("category"))
     assert_same_rows(got.toPandas(), R.routed_rows(typed).toPandas())
-
-    S.band_summary_stream(src(), f"{scratch}/summary", f"{scratch}/cp2").awaitTermination()
-    S.band_summary_stream(src(), f"{scratch}/summary", f"{scratch}/cp2").awaitTermination()
     got = spark.read.parquet(f"{scratch}/summary").select("category", "n", "total_input", "fees")
     assert_same_rows(got.toPandas(), R.band_summary(typed).toPandas())
 
@@ -70,14 +87,18 @@ def test_trend_stream_finalizes_across_batches_and_restart(spark, sf001, scratch
             part = part.filter(F.unix_micros("ts") <= bounds[i + 1])
         part.coalesce(1).write.mode("append").parquet(f"{scratch}/src")
 
-    def src():
+    def live():
         return (spark.readStream.schema(TX_TYPED).option("maxFilesPerTrigger", 1)
-                .parquet(f"{scratch}/src"))
+                .parquet(f"{scratch}/live"))
     base = f"{scratch}/trend"
-    # One batch, stop, then resume from the checkpoint for the rest.
-    ST.trend_stream(src(), base, f"{base}/cp", lateness="1 minute",
-                    trigger={"once": True}).awaitTermination()
-    ST.trend_stream(src(), base, f"{base}/cp", lateness="1 minute").awaitTermination()
+    # The job stops after the first half of the log; the rest lands; it resumes.
+    files = sorted((f for f in os.listdir(f"{scratch}/src") if f.endswith(".parquet")),
+                   key=lambda f: os.path.getmtime(f"{scratch}/src/{f}"))
+    os.makedirs(f"{scratch}/live")
+    for stage in (files[:2], files[2:]):
+        for name in stage:
+            _land_copy(f"{scratch}/src/{name}", f"{scratch}/live/{name}")
+        ST.trend_stream(live(), base, f"{base}/cp", lateness="1 minute").awaitTermination()
     emitted_before_flush = ST.read_trend(spark, base).count()
     ST.flush(spark, base)
     got = ST.read_trend(spark, base)
