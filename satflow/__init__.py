@@ -1,0 +1 @@
+"""Spark jobs for an unconfirmed-transaction stream and the blocks that confirm it."""

@@ -1,0 +1 @@
+"""Column-expression helpers: typed JSON reads, amount arithmetic, size bands and alert text."""

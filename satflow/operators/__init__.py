@@ -1,0 +1 @@
+"""DataFrame -> DataFrame operators: normalization, routing, bars, indicators, joins, analytics."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs: landing, normalization, routing, alerts, bars, joins and trends."""
