@@ -210,3 +210,26 @@ def test_stream_normalize_drops_copies_across_batches(spark, sf001, scratch):
     assert typed.count() == good_want.count() and bad.count() == bad_want.count()
     assert typed.exceptAll(good_want).count() == 0
     assert bad.exceptAll(bad_want).count() == 0
+
+
+def test_raw_landing_resumes_without_loss_or_duplicates(spark, data_root, scratch):
+    from satflow.schemas import TX_FEED
+    from satflow.sources.tables import read_tx_feed
+    # The odd feed holds rows landed twice with the same seq, ts and value.
+    feed = read_tx_feed(spark, f"{data_root}/odd")
+    cut = feed.approxQuantile("seq", [0.5], 0.0)[0]
+    feed.filter(F.col("seq") <= cut).coalesce(1).write.parquet(f"{scratch}/staged/a")
+    feed.filter(F.col("seq") > cut).coalesce(1).write.parquet(f"{scratch}/staged/b")
+    os.makedirs(f"{scratch}/src")
+
+    def src():
+        return spark.readStream.schema(TX_FEED).parquet(f"{scratch}/src")
+    for stage in ("a", "b"):
+        for name in sorted(os.listdir(f"{scratch}/staged/{stage}")):
+            if name.endswith(".parquet"):
+                _land_copy(f"{scratch}/staged/{stage}/{name}", f"{scratch}/src/{stage}-{name}")
+        S.land_raw(src(), f"{scratch}/landed", f"{scratch}/cp").awaitTermination()
+    S.land_raw(src(), f"{scratch}/landed", f"{scratch}/cp").awaitTermination()
+    landed = spark.read.parquet(f"{scratch}/landed")
+    assert landed.count() == feed.count() > feed.select("seq").distinct().count()
+    assert landed.exceptAll(feed).count() == 0 and feed.exceptAll(landed).count() == 0
