@@ -233,3 +233,24 @@ def test_raw_landing_resumes_without_loss_or_duplicates(spark, data_root, scratc
     landed = spark.read.parquet(f"{scratch}/landed")
     assert landed.count() == feed.count() > feed.select("seq").distinct().count()
     assert landed.exceptAll(feed).count() == 0 and feed.exceptAll(landed).count() == 0
+
+
+def test_membership_stream_exactly_once_across_restart(spark, sf001, scratch):
+    from satflow.operators import correlate as C
+    from satflow.schemas import BLOCKS
+    from satflow.sources.tables import read_blocks
+    blocks = read_blocks(spark, sf001)
+    cut = blocks.approxQuantile("seq", [0.5], 0.0)[0]
+    blocks.filter(F.col("seq") <= cut).coalesce(1).write.parquet(f"{scratch}/staged/a")
+    blocks.filter(F.col("seq") > cut).coalesce(1).write.parquet(f"{scratch}/staged/b")
+    os.makedirs(f"{scratch}/src")
+    for stage in ("a", "b"):
+        for name in sorted(os.listdir(f"{scratch}/staged/{stage}")):
+            if name.endswith(".parquet"):
+                _land_copy(f"{scratch}/staged/{stage}/{name}", f"{scratch}/src/{stage}-{name}")
+        src = spark.readStream.schema(BLOCKS).parquet(f"{scratch}/src")
+        S.membership_stream(src, f"{scratch}/members", f"{scratch}/cp").awaitTermination()
+    got = spark.read.parquet(f"{scratch}/members")
+    want = C.block_membership(blocks)
+    assert got.count() == want.count() > 0
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
