@@ -254,3 +254,20 @@ def test_membership_stream_exactly_once_across_restart(spark, sf001, scratch):
     want = C.block_membership(blocks)
     assert got.count() == want.count() > 0
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_alert_stream_once_across_restart(spark, sf001, scratch):
+    typed = _land_in_files(spark, sf001, f"{scratch}/staged", parts=2)
+    files = sorted((f for f in os.listdir(f"{scratch}/staged") if f.endswith(".parquet")),
+                   key=lambda f: os.path.getmtime(f"{scratch}/staged/{f}"))
+    os.makedirs(f"{scratch}/src")
+    for name in files:
+        _land_copy(f"{scratch}/staged/{name}", f"{scratch}/src/{name}")
+        src = spark.readStream.schema(TX_TYPED).parquet(f"{scratch}/src")
+        S.alert_stream(src, f"{scratch}/alerts", f"{scratch}/logs",
+                       f"{scratch}/cp").awaitTermination()
+    want = R.threshold_alerts(typed)
+    alerts = spark.read.parquet(f"{scratch}/alerts").select(*want.columns)
+    assert_same_rows(alerts.toPandas(), want.toPandas())
+    logs = S.read_alert_log(spark, f"{scratch}/logs").toPandas()
+    assert_same_rows(logs, want.select("severity", "message").toPandas())
