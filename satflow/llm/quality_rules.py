@@ -146,22 +146,29 @@ def learn_weights(ballots: DataFrame, rounds: int = 30) -> list[float]:
         F.sequence(F.lit(1), F.lit(rounds)), start, round_).alias("weights")).first()["weights"]
 
 
-def rate_quality(spark: SparkSession, docs: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """One row per document: ``row, counts, probability``.
-
-    ``docs`` needs ``text``; ``row`` is a struct of the columns in ``keep``, so
-    no name can clash.  ``probability`` is the posterior that the text is good;
-    a text without words gets the prior.  Texts are measured once, and the
-    counts are written to the shared folder, because learning needs all of
-    them before the first text can be rated.  Repeated rows are rated alike;
-    no rows give no rows.
+def measured(docs: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """``row, counts`` of every document; ``row`` holds the columns in ``keep``.
+
+    As a struct they cannot clash with the names used here.  Exploding a
+    one-element array keeps the optimizer from measuring a text again for every
+    rule that reads its counts.
+    """
+    return docs.select(F.struct(*keep).alias("row"), F.explode(F.array(counts(F.col("text")))).alias("counts"))
+
+
+def rate_quality(told: DataFrame) -> DataFrame:
+    """``row, counts, probability`` for every row of :func:`measured`.
+
+    ``probability`` is the posterior that the text is good; a text without
+    words casts no votes and gets the prior.  Weights are learned from all rows
+    before the first one is rated, so ``told`` is read twice: pass a written
+    table unless measuring again is cheaper than storing.  Repeated rows are
+    rated alike; no rows give no rows.
     """
-    told = docs.select(F.struct(*keep).alias("row"), counts(F.col("text")).alias("counts"))
-    told = written(spark, told, "quality")
-    voted = told.select("*", *[
+    votes = [
         _vote(measure.replace("n_", "counts.n_").replace("word_chars", "counts.word_chars"), good, bad)
-        .alias(rule) for rule, (measure, good, bad) in RULES.items()])
-    voted = voted.select("row", "counts", _ballot().alias("ballot"))
+        .alias(rule) for rule, (measure, good, bad) in RULES.items()]
+    voted = told.select("row", "counts", *votes).select("row", "counts", _ballot().alias("ballot"))
     weights = F.array(*[F.lit(w) for w in learn_weights(voted)])
     return voted.select("row", "counts", _chance(F.col("ballot"), weights).alias("probability"))
 
@@ -175,17 +182,17 @@ def _kept() -> Column:
     return ~too_poor(F.col("counts.n_words"), F.col("counts.n_repeat_words")) & (F.col("probability") >= 0.5)
 
 
-def good_documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
+def good_documents(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose text is good, with all their columns."""
-    return rate_quality(spark, docs, docs.columns).where(_kept()).select("row.*")
+    return rate_quality(measured(docs, docs.columns)).where(_kept()).select("row.*")
 
 
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts, verdict and probability of every document."""
-    docs = spark.read.parquet(table_path(tables_dir, "documents")).select("doc_id", "text")
-    c = F.col("counts")
-    return rate_quality(spark, docs, ["doc_id"]).select(
+    docs = spark.read.parquet(table_path(tables_dir, "documents"))
+    told = written(spark, measured(docs, ["doc_id"]), "quality")
+    return rate_quality(told).select(
         "row.doc_id", "counts.n_words", "counts.word_chars", "counts.n_symbols",
         "counts.n_dup_lines", "counts.n_repeat_words",
-        too_poor(c["n_words"], c["n_repeat_words"]).alias("base_failed"), _kept().alias("kept"),
-        "probability")
+        too_poor(F.col("counts.n_words"), F.col("counts.n_repeat_words")).alias("base_failed"),
+        _kept().alias("kept"), "probability")

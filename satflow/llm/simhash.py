@@ -16,7 +16,7 @@ from itertools import combinations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from satflow.llm.common import let, lower_ascii, split_words, written
@@ -159,17 +159,21 @@ def near_links(prints: DataFrame, radius: int) -> DataFrame:
             .mapInPandas(compare, "a bigint, b bigint"))
 
 
-def _marked(spark: SparkSession, docs: DataFrame, keep: Sequence[str], width: int) -> DataFrame:
-    """``row, fp, place`` of every document, written; ``place`` numbers the rows."""
-    hashed = docs.select(F.struct(*keep).alias("row"), F.monotonically_increasing_id().alias("place"),
-                         shingle_hashes(F.col("text"), width).alias("hashes"))
+def _marked(spark: SparkSession, docs: DataFrame, width: int) -> DataFrame:
+    """``doc_id, copy, place, fp`` of every document, written.
+
+    ``copy`` is a hash of the text and ``place`` numbers the rows.
+    """
+    hashed = docs.select(
+        "doc_id", F.xxhash64("text").alias("copy"), F.monotonically_increasing_id().alias("place"),
+        shingle_hashes(F.col("text"), width).alias("hashes"))
     return written(spark, hashed.select(
-        "row", "place", F.pandas_udf(majority_bits, "bigint")("hashes").alias("fp")), "fingerprints")
+        "doc_id", "copy", "place", F.pandas_udf(majority_bits, "bigint")("hashes").alias("fp")), "fingerprints")
 
 
 def _groups(spark: SparkSession, marked: DataFrame, radius: int) -> DataFrame:
     """``fp, first``: the first row, by ``doc_id``, of all that each fingerprint reaches."""
-    order = F.struct(F.col("row.doc_id").isNull().alias("unnamed"), F.col("row.doc_id").alias("doc_id"), "place")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "place", "copy")
     prints = written(spark, marked.groupBy("fp").agg(F.min(order).alias("first")), "prints")
     found = connected_components(spark, near_links(prints.select("fp"), radius))
     joined = prints.join(found.withColumnRenamed("node", "fp"), "fp", "left").select(
@@ -188,18 +192,26 @@ def near_copy_groups(spark: SparkSession, docs: DataFrame, width: int = 3, radiu
     zero and are linked like any other.  Repeated rows stay and share a group.
     A null ``doc_id`` names a group only if the group has no other.
     """
-    marked = _marked(spark, docs, ["doc_id"], width)
+    marked = _marked(spark, docs, width)
     groups = _groups(spark, marked, radius)
     return marked.join(groups, "fp").select(
-        "row.doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"),
+        "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"),
         F.col("first.doc_id").alias("component_id"))
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, width: int = 3, radius: int = 2) -> DataFrame:
-    """``docs`` with one row of each group of near copies: the smallest ``doc_id``."""
-    marked = _marked(spark, docs, docs.columns, width)
-    firsts = _groups(spark, marked, radius).select("first.place").distinct()
-    return marked.join(firsts, "place", "left_semi").select("row.*")
+    """``docs`` with one row of each group of near copies: the smallest ``doc_id``.
+
+    Rows are found again by their id and a hash of their text; of rows equal in
+    both, one stays.
+    """
+    firsts = (_groups(spark, _marked(spark, docs, width), radius)
+              .select(F.col("first.doc_id").alias("doc_id"), F.col("first.copy").alias("copy")).distinct())
+    told = docs.select(F.struct(*docs.columns).alias("row"), F.col("doc_id").alias("id"),
+                       F.xxhash64("text").alias("text_hash"))
+    kept = told.join(firsts, told["id"].eqNullSafe(firsts["doc_id"]) & (told["text_hash"] == firsts["copy"]))
+    order = Window.partitionBy("id", "text_hash").orderBy("id")
+    return kept.withColumn("nth", F.row_number().over(order)).where("nth = 1").select("row.*")
 
 
 def near_copy_report(spark: SparkSession, tables_dir: str) -> DataFrame:
