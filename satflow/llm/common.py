@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,3 +44,22 @@ def written(spark: SparkSession, frame: DataFrame, job: str) -> DataFrame:
     path = run_dir(spark, job)
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+def whole_groups(batches: Iterator[pd.DataFrame], key: str) -> Iterator[pd.DataFrame]:
+    """Rows sorted by ``key`` again, in pieces that never cut a group of equal keys."""
+    held: list[pd.DataFrame] = []
+    for batch in batches:
+        if not len(batch):
+            continue
+        keys = batch[key].to_numpy()
+        cut = int(np.searchsorted(keys, keys[-1]))
+        if held and (cut or held[-1][key].iloc[-1] != keys[-1]):
+            # The group that was open ends in this batch or ended before it.
+            yield pd.concat([*held, batch.iloc[:cut]], ignore_index=True)
+            held = []
+        elif cut:
+            yield batch.iloc[:cut].reset_index(drop=True)
+        held.append(batch.iloc[cut:])
+    if held:
+        yield pd.concat(held, ignore_index=True)

@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from satflow.llm.common import let, lower_ascii, split_words, written
+from satflow.llm.common import let, lower_ascii, split_words, whole_groups, written
 from satflow.llm.components import connected_components
 from satflow.sources.tables import table_path
 
@@ -113,19 +113,6 @@ def links(cells: np.ndarray, prints: np.ndarray, radius: int) -> tuple[np.ndarra
     return prints[joined], prints[root[joined]]
 
 
-def _whole_cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The sorted rows again, in pieces that never cut a cell."""
-    held = None
-    for batch in batches:
-        batch = batch if held is None else pd.concat([held, batch], ignore_index=True)
-        cut = int(np.searchsorted(batch["cell"].to_numpy(), batch["cell"].iloc[-1])) if len(batch) else 0
-        held = batch.iloc[cut:]
-        if cut:
-            yield batch.iloc[:cut]
-    if held is not None and len(held):
-        yield held
-
-
 def near_links(prints: DataFrame, radius: int) -> DataFrame:
     """Edges ``a, b`` that connect all distinct fingerprints within ``radius`` bits.
 
@@ -151,7 +138,7 @@ def near_links(prints: DataFrame, radius: int) -> DataFrame:
                                       F.greatest("own", "other")).alias("cell")))
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for part in _whole_cells(batches):
+        for part in whole_groups(batches, "cell"):
             a, b = links(part["cell"].to_numpy(), part["fp"].to_numpy(), radius)
             yield pd.DataFrame({"a": a, "b": b})
 
