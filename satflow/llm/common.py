@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,3 +64,23 @@ def whole_groups(batches: Iterator[pd.DataFrame], key: str) -> Iterator[pd.DataF
         held.append(batch.iloc[cut:])
     if held:
         yield pd.concat(held, ignore_index=True)
+
+
+def byte_views(texts: pa.Array) -> list[np.ndarray]:
+    """The bytes of every text in an Arrow column without nulls, uncopied."""
+    kind = np.int64 if pa.types.is_large_binary(texts.type) or pa.types.is_large_string(texts.type) else np.int32
+    _, ends, data = texts.buffers()
+    ends = np.frombuffer(ends, kind)[texts.offset:texts.offset + len(texts) + 1]
+    data = np.frombuffer(data or b"", np.uint8)
+    return [data[a:b] for a, b in zip(ends[:-1], ends[1:])]
+
+
+def slices(batches: Iterator[pa.RecordBatch], column: str, most: int = 1 << 23) -> Iterator[pa.RecordBatch]:
+    """The batches in pieces of about ``most`` bytes of ``column``, so that work on them stays small."""
+    for batch in batches:
+        begin = volume = 0
+        for i, view in enumerate(byte_views(batch.column(column)), 1):
+            volume += len(view)
+            if volume >= most or i == len(batch):
+                yield batch.slice(begin, i - begin)
+                begin, volume = i, 0

@@ -15,10 +15,11 @@ from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from satflow.llm.common import slices
 from satflow.llm.licences import licence_words
 from satflow.sources.tables import table_path
 
@@ -161,16 +162,6 @@ class PassageIndex:
         return out
 
 
-def text_groups(texts: list[str | None], most: int = 1 << 20) -> Iterator[tuple[int, list[str | None]]]:
-    """Place of the first text, and neighbouring texts of about ``most`` characters in all."""
-    begin = volume = 0
-    for i, text in enumerate(texts):
-        volume += len(text or "")
-        if volume >= most or i == len(texts) - 1:
-            yield begin, texts[begin:i + 1]
-            begin, volume = i + 1, 0
-
-
 def find_passages(docs: DataFrame, benchmark: DataFrame, tolerance: float = 0.2) -> DataFrame:
     """``doc_id, item_id, first_word, last_word, edits`` of every item found.
 
@@ -191,14 +182,15 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, tolerance: float = 0.2)
         part = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == number)
         index = PassageIndex([tuple(r) for r in part.collect()], tolerance)
 
-        def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for batch in batches:
-                names = batch["doc_id"].astype("Int64").to_numpy(dtype=object)
-                rows = [(names[at + hit[0]], *hit[1:]) for at, texts in text_groups(batch["text"].tolist())
-                        for hit in index.find(texts)]
-                yield pd.DataFrame(rows, columns=["doc_id", "item_id", "first_word", "last_word", "edits"])
+        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in slices(batches, "text", 1 << 20):
+                if hits := index.find(batch.column("text").to_pylist()):
+                    text, *found = zip(*hits)
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column("doc_id").take(pa.array(text)), *[pa.array(c, pa.int64()) for c in found]],
+                        names=["doc_id", "item_id", "first_word", "last_word", "edits"])
 
-        return docs.select("doc_id", "text").mapInPandas(search, schema)
+        return docs.select("doc_id", "text").mapInArrow(search, schema)
 
     found = one_pass(0)
     for number in range(1, passes):

@@ -15,17 +15,17 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from satflow.llm.common import written
+from satflow.llm.common import slices, written
 from satflow.sources.tables import table_path
 
 #: Parts into which the pieces of one length are dealt while they are ranked.
 PARTS = 64
 #: Words whose ids a task remembers.
-REMEMBERED = 300_000
+REMEMBERED = 200_000
 
 
 class WordEncoder:
@@ -58,22 +58,22 @@ def cut_documents(docs: DataFrame, tokenizer: str, end_id: int, window: int, wit
     schema = "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint"
     schema += ", ids binary" if with_ids else ""
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    names = [c.split(" ")[0] for c in schema.split(", ")]
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         encoder = WordEncoder(tokenizer, end_id)
-        for batch in batches:
-            names = batch["doc_id"].astype("Int64").to_numpy(dtype=object)
-            # A few texts at a time keep the ids of very long ones out of memory.
-            for at in range(0, len(batch), 64):
-                rows = []
-                for name, ids in zip(names[at:at + 64], encoder.encode(batch["text"].iloc[at:at + 64].tolist())):
-                    for start in range(0, len(ids), 4 * window):
-                        piece = ids[start:start + 4 * window]
-                        row = (name, start // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4)
-                        rows.append((*row, piece) if with_ids else row)
-                yield pd.DataFrame(rows, columns=[c.split(" ")[0] for c in schema.split(", ")])
-
-    return docs.select("doc_id", "text").mapInPandas(cut, schema)
+        for batch in slices(batches, "text", 1 << 20):
+            rows = []
+            for row, ids in enumerate(encoder.encode(batch.column("text").to_pylist())):
+                for start in range(0, len(ids), 4 * window):
+                    piece = ids[start:start + 4 * window]
+                    rows.append((row, start // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4, piece))
+            row, *numbers, pieces = zip(*rows)
+            columns = [batch.column("doc_id").take(pa.array(row)), *[pa.array(n, pa.int64()) for n in numbers]]
+            yield pa.RecordBatch.from_arrays(columns + [pa.array(pieces, pa.binary())] * with_ids, names=names)
+
+    return docs.select("doc_id", "text").mapInArrow(cut, schema)
 
 
 def fullest_mix(lengths: list[int], counts: dict[int, int], room: int) -> dict[int, int]:

@@ -14,11 +14,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from satflow.llm.anchors import BLOCK, segments
-from satflow.llm.common import whole_groups, written
+from satflow.llm.common import byte_views, slices, whole_groups, written
 from satflow.llm.suffixes import sort_suffixes
 from satflow.sources.tables import table_path
 
@@ -28,22 +30,22 @@ DOCUMENT = ("doc_id IS NULL", "doc_id", "copy")
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
-    return docs.select("doc_id", F.xxhash64("text").alias("copy"), F.coalesce("text", F.lit("")).alias("text"))
+    return docs.select("doc_id", F.xxhash64("text").alias("copy"),
+                       F.encode(F.coalesce("text", F.lit("")), "UTF-8").alias("data"))
 
 
 def window_runs(docs: DataFrame, width: int) -> DataFrame:
     """Runs of neighbouring windows with one anchor, for every whole text.
 
-    A run whose content came earlier in the same batch is already ``known`` to
-    repeat.  It gets an anchor of its own, so that a passage found in very many
-    texts sends one row per batch to the task that compares it.
+    A run whose content came earlier in the same piece of a batch is already
+    ``known`` to repeat.  It gets an anchor of its own, so that a passage found
+    in very many texts sends few rows to the task that compares it.
     """
-    def runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            batch = batch.sort_values(["doc_id", "copy"], na_position="last")
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "data"):
+            batch = batch.sort_by([("doc_id", "ascending"), ("copy", "ascending")])
             found, rows = [], []
-            for row, text in enumerate(batch["text"]):
-                data = np.frombuffer(text.encode("utf-8", "replace"), np.uint8)
+            for row, data in enumerate(byte_views(batch.column("data"))):
                 for at in range(0, max(len(data) - width + 1, 0), BLOCK):
                     first, last, anchor, content = segments(data[at:at + BLOCK + width - 1], width)
                     found.append((first + at, last + at, anchor.view(np.int64), content.view(np.int64)))
@@ -53,15 +55,15 @@ def window_runs(docs: DataFrame, width: int) -> DataFrame:
             first, last, anchor, content = map(np.concatenate, zip(*found))
             row = np.concatenate(rows)
             order = np.lexsort((np.arange(len(row)), content, anchor))
-            again = (np.diff(anchor[order]) == 0) & (np.diff(content[order]) == 0)
             known = np.zeros(len(row), bool)
-            known[order[1:][again]] = True
-            yield pd.DataFrame({
-                "anchor": np.where(known, content * 31 + first * 0x9E3779B1 + row, anchor), "content": content,
-                "known": known, "doc_id": batch["doc_id"].astype("Int64").to_numpy(dtype=object)[row],
-                "copy": batch["copy"].to_numpy()[row], "first": first, "last": last})
+            known[order[1:]] = (np.diff(anchor[order]) == 0) & (np.diff(content[order]) == 0)
+            anchor = np.where(known, content * 31 + first * 0x9E3779B1 + row, anchor)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(anchor), pa.array(content), pa.array(known), batch.column("doc_id").take(pa.array(row)),
+                 batch.column("copy").take(pa.array(row)), pa.array(first), pa.array(last)],
+                names=[c.split(" ")[0] for c in RUN.split(", ")])
 
-    return _keyed(docs).mapInPandas(runs, RUN)
+    return _keyed(docs).mapInArrow(runs, RUN)
 
 
 def _first_places(runs: pd.DataFrame, width: int) -> pd.DataFrame:
@@ -101,7 +103,7 @@ def repeated_windows(spark: SparkSession, docs: DataFrame, width: int) -> DataFr
              .agg(F.collect_list(F.struct("anchor", "first", "last")).alias("runs")))
     texts = _keyed(docs).alias("d").join(
         open_.alias("o"), F.expr("d.doc_id <=> o.doc_id AND d.copy = o.copy")).select(
-        "d.doc_id", "d.copy", "runs", F.encode("text", "UTF-8").alias("data"))
+        "d.doc_id", "d.copy", "runs", "data")
     cut = F.transform("runs", lambda r: F.struct(
         r["anchor"].alias("anchor"), r["first"].alias("first"),
         F.substring("data", (r["first"] + 1).cast("int"), (r["last"] - r["first"] + width).cast("int")).alias("bytes")))
@@ -117,15 +119,14 @@ def repeated_windows(spark: SparkSession, docs: DataFrame, width: int) -> DataFr
     return runs.where("repeats").select("doc_id", "copy", "first", "last").union(sorted_)
 
 
-def remove_spans(text: str, first: np.ndarray, last: np.ndarray, width: int) -> tuple[bytes, int, int]:
+def remove_spans(data: np.ndarray, first: np.ndarray, last: np.ndarray, width: int) -> tuple[bytes, int, int]:
     """The bytes outside all windows that start in the given ranges, their loss and its runs."""
-    data = text.encode("utf-8", "replace")
     edge = np.zeros(len(data) + 1, np.int64)
     np.add.at(edge, first, 1)
     np.add.at(edge, last + width, -1)
     gone = np.cumsum(edge)[:-1] > 0
     spans = int(gone[:1].sum() + (np.diff(gone.astype(np.int8)) == 1).sum())
-    return np.frombuffer(data, np.uint8)[~gone].tobytes(), int(gone.sum()), spans
+    return data[~gone].tobytes(), int(gone.sum()), spans
 
 
 def remove_repeats(spark: SparkSession, docs: DataFrame, keep: list[str], width: int = 100) -> DataFrame:
@@ -143,17 +144,25 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, keep: list[str], width:
     spans = repeated_windows(spark, docs, width).groupBy("doc_id", "copy").agg(
         F.collect_list("first").alias("first"), F.collect_list("last").alias("last"))
     told = docs.select(F.struct(*keep).alias("row"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("hash"),
-                       F.coalesce("text", F.lit("")).alias("text"))
+                       F.encode(F.coalesce("text", F.lit("")), "UTF-8").alias("data"))
     joined = told.join(spans, told["id"].eqNullSafe(spans["doc_id"]) & (told["hash"] == spans["copy"]), "left")
+    joined = joined.select("row", "data", "first", "last")
 
-    @F.pandas_udf("kept binary, n_removed bigint, n_spans bigint")
-    def cut(text: pd.Series, first: pd.Series, last: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(
-            [(t.encode("utf-8", "replace"), 0, 0) if f is None else remove_spans(t, f, l, width)
-             for t, f, l in zip(text, first, last)], columns=["kept", "n_removed", "n_spans"])
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "data"):
+            found = [(data.tobytes(), 0, 0) if first is None else remove_spans(data, np.array(first), np.array(last), width)
+                     for data, first, last in zip(byte_views(batch.column("data")), batch.column("first").to_pylist(),
+                                                  batch.column("last").to_pylist())]
+            kept, removed, runs = zip(*found)
+            sizes = [len(k) + r for k, r in zip(kept, removed)]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("row"), pa.array(kept, pa.binary()), pa.array(sizes, pa.int64()),
+                 pa.array(removed, pa.int64()), pa.array(runs, pa.int64())],
+                names=["row", "kept", "n_bytes", "n_removed", "n_spans"])
 
-    return joined.select("row", F.octet_length("text").cast("bigint").alias("n_bytes"),
-                         cut("text", "first", "last").alias("cut")).select("row", "n_bytes", "cut.*")
+    schema = (StructType([joined.schema["row"]]).add("kept", "binary").add("n_bytes", "long")
+              .add("n_removed", "long").add("n_spans", "long"))
+    return joined.mapInArrow(cut, schema)
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, width: int = 100) -> DataFrame:
@@ -163,8 +172,8 @@ def without_repeats(spark: SparkSession, docs: DataFrame, width: int = 100) -> D
     """
     others = [c for c in docs.columns if c != "text"]
     told = remove_repeats(spark, docs, others or ["doc_id"], width).where("octet_length(kept) > 0")
-    text = F.pandas_udf(lambda kept: kept.map(lambda b: b.decode("utf-8", "ignore")), "string")
-    told = told.select("row", text("kept").alias("text"))
+    text = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit(""))
+    told = told.select("row", text.alias("text"))
     return told.select(*[
         F.col("text") if c == "text" else F.length("text").cast(docs.schema[c].dataType).alias(c)
         if c == "n_chars" else F.col("row")[c].alias(c) for c in docs.columns])
