@@ -64,56 +64,35 @@ def tumbling_bars(df: DataFrame, value: str, width: str = "10 seconds",
                     *BAR_COLUMNS))
 
 
-# Most records one fine bucket may send to one task before it is split.
-MAX_BUCKET_ROWS = 4_000_000
+# Slices per window: records are ordered within a slice, slices are chained.
+SLICES = 100
 
 
-def _bucketed(df: DataFrame, value: str, width: str, bucket: str | None, ts: str,
-              series: Sequence[str] = (), max_bucket_rows: int = MAX_BUCKET_ROWS) -> DataFrame:
-    """Records with their window (``_w``) and fine bucket (``_b``).
+def _bucketed(df: DataFrame, value: str, width: str, bucket: str | None, ts: str) -> DataFrame:
+    """Records with their window (``_w``) and the number of their time slice (``_b``).
 
-    Buckets are epoch-aligned slices of the window (a tenth of it unless
-    ``bucket`` is given).  A bucket holding more than ``max_bucket_rows``
-    records (a burst) is cut into equal time slices sized to that budget, so
-    no task receives a hot bucket whole.  ``_b`` numbers slices within a
-    bucket after the bucket itself, so ordering by ``_b`` still follows
-    time.  The table of hot buckets has at most ``rows / max_bucket_rows``
-    entries, which bounds what is broadcast.
+    Every window is cut into the same epoch-aligned slices (a hundredth of it
+    unless ``bucket`` is given), however many records fall into each.
     """
     w_us = window_seconds(width) * 1_000_000
-    b_us = window_seconds(bucket) * 1_000_000 if bucket else max(w_us // 10, 1)
+    b_us = window_seconds(bucket) * 1_000_000 if bucket else max(w_us // SLICES, 1)
     if w_us % b_us:
         raise ValueError(f"bucket {bucket!r} must divide window width {width!r}")
     micros = F.unix_micros(F.col(ts))
     # A record without a time lies in no window, as with ``window()``.
-    recs = (clean_values(df, value).filter(F.col(ts).isNotNull())
-            .withColumn("_coarse", F.floor(micros / F.lit(b_us)))
+    return (clean_values(df, value).filter(F.col(ts).isNotNull())
+            .withColumn("_b", F.floor(micros / F.lit(b_us)))
             .withColumn("_w", F.floor(micros / F.lit(w_us))))
-    hot = (recs.groupBy(*series, "_coarse").agg(F.count(F.lit(1)).alias("_rows"))
-           .filter(F.col("_rows") > max_bucket_rows)
-           .select(*series, "_coarse",
-                   F.greatest(F.lit(1).cast("bigint"),
-                              F.floor(F.lit(b_us).cast("bigint") * F.lit(max_bucket_rows)
-                                      .cast("bigint") / F.col("_rows"))).alias("_step")))
-    cond = [recs[c].eqNullSafe(hot[c]) for c in series] + [recs["_coarse"] == hot["_coarse"]]
-    split = recs.join(F.broadcast(hot), cond, "left").select(
-        recs["*"], hot["_step"])
-    width_us = F.lit(b_us).cast("bigint")
-    offset = micros - F.col("_coarse") * width_us
-    slice_no = F.when(F.col("_step").isNotNull(), F.floor(offset / F.col("_step"))).otherwise(0)
-    return (split.withColumn("_b", F.col("_coarse") * width_us + slice_no)
-            .drop("_coarse", "_step"))
 
 
 def bucket_summaries(df: DataFrame, value: str, width: str = "10 seconds",
                      ts: str = "ts", order: Sequence[str] = ("ts", "seq"),
-                     series: Sequence[str] = (), bucket: str | None = None,
-                     max_bucket_rows: int = MAX_BUCKET_ROWS) -> DataFrame:
+                     series: Sequence[str] = (), bucket: str | None = None) -> DataFrame:
     """One row per (series, fine bucket) with the bucket's first and last
     values, count, sum, extremes, the rises and falls between its own
     consecutive records, and the last value of the previous non-empty bucket
     of the series (``prev_last``) with that bucket's window (``prev_w``)."""
-    recs = _bucketed(df, value, width, bucket, ts, series, max_bucket_rows)
+    recs = _bucketed(df, value, width, bucket, ts)
     v = F.col(value)
     key = _order_key(order)
     in_bucket = Window.partitionBy(*series, "_b").orderBy(*order)
@@ -137,8 +116,7 @@ def bucket_summaries(df: DataFrame, value: str, width: str = "10 seconds",
 
 def scanned_bars(df: DataFrame, value: str, width: str = "10 seconds",
                  ts: str = "ts", order: Sequence[str] = ("ts", "seq"),
-                 series: Sequence[str] = (), bucket: str | None = None,
-                 max_bucket_rows: int = MAX_BUCKET_ROWS) -> DataFrame:
+                 series: Sequence[str] = (), bucket: str | None = None) -> DataFrame:
     """Bars plus advance/decline counts, from one ordered scan.
 
     ``advances``/``declines`` compare each record with the previous record of
@@ -146,7 +124,7 @@ def scanned_bars(df: DataFrame, value: str, width: str = "10 seconds",
     previous record of the same window.  ``ad_line`` is the running total of
     advances minus declines up to the window's end.
     """
-    s = bucket_summaries(df, value, width, ts, order, series, bucket, max_bucket_rows)
+    s = bucket_summaries(df, value, width, ts, order, series, bucket)
     edge_up = F.col("first") > F.col("prev_last")
     edge_down = F.col("first") < F.col("prev_last")
     same_w = F.col("prev_w") == F.col("_w")
@@ -181,15 +159,14 @@ def scanned_bars(df: DataFrame, value: str, width: str = "10 seconds",
 def running_bars(df: DataFrame, value: str, width: str = "10 seconds",
                  ts: str = "ts", order: Sequence[str] = ("ts", "seq"),
                  series: Sequence[str] = (), bucket: str | None = None,
-                 keep: Sequence[str] = ("seq",),
-                 max_bucket_rows: int = MAX_BUCKET_ROWS) -> DataFrame:
+                 keep: Sequence[str] = ("seq",)) -> DataFrame:
     """Per record, its window's count, sum, open, high, low and close so far.
 
     In-bucket running values come from a row frame over the bucket; the
     contribution of the window's earlier buckets comes from the bucket
     summaries and is joined back on ``(series, bucket)``.
     """
-    recs = _bucketed(df, value, width, bucket, ts, series, max_bucket_rows)
+    recs = _bucketed(df, value, width, bucket, ts)
     v = F.col(value)
     key = _order_key(order)
     upto = Window.partitionBy(*series, "_b").orderBy(*order).rowsBetween(

@@ -180,34 +180,41 @@ def unconfirmed_pool_snapshot(typed: DataFrame, members: DataFrame) -> DataFrame
         "v")
     life = life.filter(F.col("leave").isNull() | (F.col("leave") > F.col("enter")))
     is_nan = F.col("v").isNotNull() & F.isnan("v")
-    is_num = F.col("v").isNotNull() & ~F.isnan("v")
+    is_inf = F.col("v") == float("inf")
+    is_num = F.col("v").isNotNull() & ~F.isnan("v") & ~is_inf
     deltas = life.select(
         F.explode(F.array(
             F.struct(F.col("enter").alias("h"), F.lit(1).alias("dn"),
                      F.when(is_num, F.col("v")).otherwise(0.0).alias("dv"),
                      F.when(is_num, 1).otherwise(0).alias("dk"),
-                     F.when(is_nan, 1).otherwise(0).alias("dnan")),
+                     F.when(is_nan, 1).otherwise(0).alias("dnan"),
+                     F.when(is_inf, 1).otherwise(0).alias("dinf")),
             F.struct(F.col("leave").alias("h"), F.lit(-1).alias("dn"),
                      F.when(is_num, -F.col("v")).otherwise(0.0).alias("dv"),
                      F.when(is_num, -1).otherwise(0).alias("dk"),
-                     F.when(is_nan, -1).otherwise(0).alias("dnan")),
+                     F.when(is_nan, -1).otherwise(0).alias("dnan"),
+                     F.when(is_inf, -1).otherwise(0).alias("dinf")),
         )).alias("d")).select("d.*").filter(F.col("h").isNotNull())
     per_hour = deltas.groupBy("h").agg(F.sum("dn").alias("dn"), F.sum("dv").alias("dv"),
-                                       F.sum("dk").alias("dk"), F.sum("dnan").alias("dnan"))
+                                       F.sum("dk").alias("dk"), F.sum("dnan").alias("dnan"),
+                                       F.sum("dinf").alias("dinf"))
     bounds = typed.agg(
         F.ceil(F.unix_micros(F.min("ts")) / F.lit(hour * 1e6)).cast("bigint").alias("lo"),
         F.floor(F.unix_micros(F.max("ts")) / F.lit(hour * 1e6)).cast("bigint").alias("hi"))
-    hours = bounds.select(F.explode(F.sequence("lo", "hi")).alias("h"))
+    # A span without a full hour has no snapshot; ``sequence`` would count down.
+    hours = bounds.where("lo <= hi").select(F.explode(F.sequence("lo", "hi")).alias("h"))
     # Hours before the first snapshot still carry entries; fold them in.
-    everything = hours.join(per_hour, "h", "full").fillna(0, ["dn", "dv", "dk", "dnan"])
+    everything = hours.join(per_hour, "h", "full").fillna(0, ["dn", "dv", "dk", "dnan", "dinf"])
     upto = Window.orderBy("h").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     acc = everything.select(
         "h",
         F.sum("dn").over(upto).alias("n_tx"),
         F.sum("dv").over(upto).alias("sum_v"),
         F.sum("dk").over(upto).alias("n_v"),
-        F.sum("dnan").over(upto).alias("n_nan"))
+        F.sum("dnan").over(upto).alias("n_nan"),
+        F.sum("dinf").over(upto).alias("n_inf"))
     total = (F.when(F.col("n_nan") > 0, F.lit(float("nan")))
+             .when(F.col("n_inf") > 0, F.lit(float("inf")))
              .when(F.col("n_v") > 0, F.col("sum_v")))
     return (acc.join(hours, "h", "left_semi")
             .select(F.timestamp_seconds(F.col("h") * F.lit(hour)).alias("snapshot_ts"),

@@ -6,7 +6,6 @@ works whether or not the ``avro`` short name is registered.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -39,17 +38,11 @@ BANDS = [1, 2, 3, 4, 5, 6]
 
 
 def ensure_band_destinations(spark: SparkSession, path: str, schema) -> None:
-    """Create an empty destination for every band that received no record."""
-    try:
-        present = {r.category for r in
-                   spark.read.parquet(path).select("category").distinct().collect()}
-    except AnalysisException:
-        present = set()
+    """Create an empty destination for every band that has none yet; never touch one that exists."""
     fields = [f for f in schema.fields if f.name != "category"]
     empty = spark.createDataFrame([], T.StructType(fields))
     for band in BANDS:
-        if band not in present:
-            empty.write.mode("overwrite").parquet(f"{path}/category={band}")
+        empty.write.mode("ignore").parquet(f"{path}/category={band}")
 
 
 def write_by_band(routed: DataFrame, path: str, mode: str = "overwrite") -> None:

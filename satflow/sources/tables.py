@@ -8,8 +8,6 @@ before any data exists.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,6 +32,13 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(tables_dir, name))
 
 
+def _is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path``, on any storage that Spark can read, is a single file."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    return files.exists(target) and files.getFileStatus(target).isFile()
+
+
 def stream_table(spark: SparkSession, tables_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming scan of one table (new files are picked up as they land).
@@ -45,7 +50,7 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     path = table_path(tables_dir, name)
-    if os.path.isfile(path):
+    if _is_file(spark, path):
         return reader.option("basePath", tables_dir).parquet(path + "*")
     return reader.parquet(path)
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from satflow.functions.bands import SEVERITY
 from satflow.operators import bars as B
 from satflow.operators import correlate as C
 from satflow.operators import indicators as I
@@ -70,18 +71,22 @@ def alert_stream(typed: DataFrame, alerts_dir: str, log_dir: str, checkpoint: st
                  trigger: dict | None = None) -> StreamingQuery:
     """Raise alerts, append them to one text log per severity, echo them.
 
-    ``alerts_dir`` keeps the alert rows; ``log_dir/severity=S`` holds the
-    logs.  Every alert is echoed to the console by the task that holds it,
+    ``alerts_dir`` keeps the alert rows; ``log_dir/severity=S`` is the log of
+    one severity, to which each batch adds a folder of its own.  Both logs
+    exist from the start, also while there is nothing to report.  Every alert is echoed to the console by the task that holds it,
     so the echo is whole without passing alerts through the driver.
     """
     alerts = R.threshold_alerts(typed)
+    nothing = typed.sparkSession.createDataFrame([], "message string")
+    for severity in SEVERITY.values():
+        nothing.write.mode("ignore").text(f"{log_dir}/severity={severity}/batch=none")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         batch.write.mode("overwrite").parquet(_batch_dir(alerts_dir, batch_id))
-        (batch.select("severity", "message").write.mode("overwrite")
-         .partitionBy("severity").option("lineSep", ALERT_SEPARATOR)
-         .text(_batch_dir(log_dir, batch_id)))
+        (batch.select("severity", F.lit(str(batch_id)).alias("batch"), "message").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("severity", "batch")
+         .option("lineSep", ALERT_SEPARATOR).text(log_dir))
         echo = batch.select(F.concat(F.when(F.col("severity") == "ALERT_high", "1) ")
                                      .otherwise("2) "), F.col("message")).alias("alert"))
         echo.foreachPartition(_echo_partition)
@@ -92,7 +97,8 @@ def alert_stream(typed: DataFrame, alerts_dir: str, log_dir: str, checkpoint: st
 
 def read_alert_log(spark, log_dir: str) -> DataFrame:
     """Read the severity logs back: one row per alert text."""
-    return (spark.read.option("lineSep", ALERT_SEPARATOR).text(log_dir)
+    return (spark.read.schema("value string, severity string, batch string")
+            .option("lineSep", ALERT_SEPARATOR).text(log_dir)
             .select("severity", F.col("value").alias("message")))
 
 

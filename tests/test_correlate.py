@@ -96,3 +96,16 @@ def test_pool_snapshot_brute_force(spark, sf001):
         placed = set(members[members.ts <= t].tx_index.dropna())
         pending = set(seen.tx_index) - placed
         assert snap.n_tx == len(pending)
+
+
+def test_pool_snapshot_without_full_hour_and_with_infinite_amount(spark):
+    from satflow.operators.correlate import unconfirmed_pool_snapshot
+    members = spark.createDataFrame([("2024-01-01 01:30:00", 1)], "t string, tx_index bigint").selectExpr(
+        "CAST(t AS timestamp) AS ts", "tx_index")
+    rows = [(1, "2024-01-01 00:10:00", 1, float("inf")), (2, "2024-01-01 00:20:00", 2, 5.0),
+            (3, "2024-01-01 02:05:00", 3, 7.0)]
+    typed = spark.createDataFrame(rows, "seq bigint, t string, i bigint, v double").selectExpr(
+        "seq", "CAST(t AS timestamp) AS ts", "named_struct('tx_index', i, 'total_input', v) AS x")
+    got = [(r.n_tx, r.total_input) for r in unconfirmed_pool_snapshot(typed, members).orderBy("snapshot_ts").collect()]
+    assert got == [(2, float("inf")), (1, 5.0)]
+    assert unconfirmed_pool_snapshot(typed.where("seq < 3"), members).count() == 0

@@ -72,6 +72,22 @@ def test_alert_logs_hold_each_alert_once(spark, sf001, scratch):
     assert_same_rows(logs, want)
 
 
+def test_alert_logs_are_two_even_without_alerts(spark, sf001, scratch):
+    typed = _land_in_files(spark, sf001, f"{scratch}/src", parts=2)
+    src = spark.readStream.schema(TX_TYPED).option("maxFilesPerTrigger", 1).parquet(f"{scratch}/src")
+    for name, rows in (("all", src), ("quiet", src.where("x.total_input < 1"))):
+        S.alert_stream(rows, f"{scratch}/{name}-alerts", f"{scratch}/{name}", f"{scratch}/{name}-cp").awaitTermination()
+        logs = [d for d in os.listdir(f"{scratch}/{name}") if d.startswith("severity=")]
+        assert sorted(logs) == ["severity=ALERT_high", "severity=ALERT_very_high"]
+    assert S.read_alert_log(spark, f"{scratch}/all").count() == R.threshold_alerts(typed).count()
+    assert S.read_alert_log(spark, f"{scratch}/quiet").count() == 0
+
+
+def test_stream_scan_of_a_uri(spark, sf001):
+    from satflow.plans import streams
+    assert streams.raw_landing(spark, f"file://{sf001}").count() == streams.raw_landing(spark, sf001).count()
+
+
 def test_trend_stream_finalizes_across_batches_and_restart(spark, sf001, scratch):
     from satflow.plans import trends as TP
     from satflow.streaming import trends as ST

@@ -113,7 +113,7 @@ def test_chart_series_parse_back(spark, sf001):
             assert math.isclose(float(r.value), float(want), rel_tol=1e-6)
 
 
-def test_hot_bucket_split_keeps_results(spark):
+def test_slices_keep_results(spark):
     import random
     rng = random.Random(7)
     base = 1704067200.0
@@ -127,13 +127,12 @@ def test_hot_bucket_split_keeps_results(spark):
     rows.append((461, base + 5.5, 9.0))  # same time as the row before: ties go by seq
     df = spark.createDataFrame(rows, "seq bigint, t double, v double").selectExpr(
         "timestamp_micros(CAST(round(t * 1000000) AS bigint)) AS ts", "seq", "v")
-    slices = B._bucketed(df, "v", "10 seconds", None, "ts", (), max_bucket_rows=25)
+    slices = B._bucketed(df, "v", "10 seconds", None, "ts")
     hot_second = slices.filter("floor(unix_micros(ts) / 1000000) = 1704067205")
     assert hot_second.select("_b").distinct().count() > 1
     for fn in (B.scanned_bars, B.running_bars):
-        whole = fn(df, "v", "10 seconds").toPandas()
-        split = fn(df, "v", "10 seconds", max_bucket_rows=25).toPandas()
-        assert_same_rows(split, whole)
+        whole = fn(df, "v", "10 seconds", bucket="10 seconds").toPandas()
+        assert_same_rows(fn(df, "v", "10 seconds").toPandas(), whole)
 
 
 def test_trend_sinks_hold_each_window_once(spark, sf001):
