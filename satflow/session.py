@@ -12,7 +12,7 @@ import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs rely on: UTC session time (all stored times are UTC),
 # adaptive execution for partition coalescing and skew splitting, Arrow for
@@ -66,3 +66,15 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder under the shared folder for one run of ``job``."""
     return f"{shared_dir(spark)}/satflow/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def written(frame: DataFrame, job: str) -> DataFrame:
+    """``frame`` written to the shared folder and read back.
+
+    Later steps read the files, so neither a lost executor nor a long plan
+    makes Spark repeat the work.  The files stay until the folder's owner
+    clears it.
+    """
+    path = run_dir(frame.sparkSession, job)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)

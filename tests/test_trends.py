@@ -71,14 +71,48 @@ def test_running_bars_end_at_bars(spark):
         assert math.isclose(r.total, b.total)
 
 
-def test_rsi_check_values():
-    closes = [11, 14, 9, 15, 12, 12, 13]
-    import numpy as np
-    ind = I.compute_indicators(np.array(closes, float), np.array(closes, float),
-                               np.array(closes, float), 3)
-    want = [None, None, None, 64.285714, 48.648649, 48.648649, 56.571429]
-    for got, w in zip(ind["rsi"], want):
-        assert (w is None and math.isnan(got)) or math.isclose(got, w, abs_tol=1e-6)
+def _smooth_one_by_one(x, period, start):
+    out = [None] * len(x)
+    for k in range(start + period - 1, len(x)):
+        out[k] = (sum(x[start:k + 1]) / period if k == start + period - 1
+                  else (out[k - 1] * (period - 1) + x[k]) / period)
+    return out
+
+
+def test_chunks_of_any_size_equal_one_by_one_smoothing(spark):
+    import random
+    rng = random.Random(5)
+    # Two series with gaps; one has no name, as a null key must still be one series.
+    rows = [(name, i, 1704067200 + 7 * i, float(rng.randint(1, 30)))
+            for name in ("a", None) for i in range(300) if i % 50 < 40]
+    df = spark.createDataFrame(rows, "s string, seq bigint, t bigint, v double").selectExpr(
+        "s", "timestamp_seconds(t) AS ts", "seq", "v")
+    whole = None
+    for chunk in (1, 3, 512):
+        scanned = B.scanned_bars(df, "v", "10 seconds", series=["s"], chunk_bars=chunk)
+        got = I.add_indicators(scanned, ["s"], 4, chunk).toPandas()
+        whole = got if whole is None else whole
+        assert_same_rows(got, whole)
+    for name in ("a", None):
+        part = whole[whole.s == "a"] if name else whole[whole.s.isna()]
+        part = part.sort_values("window_start")
+        closes = part.close.tolist()
+        change = [0.0] + [b - a for a, b in zip(closes, closes[1:])]
+        gain = _smooth_one_by_one([max(c, 0) for c in change], 4, 1)
+        loss = _smooth_one_by_one([max(-c, 0) for c in change], 4, 1)
+        for got, g, lo in zip(part.rsi, gain, loss):
+            assert math.isnan(got) if g is None else math.isclose(got, 100 * g / (g + lo))
+        adx = _smooth_one_by_one([0 if math.isnan(d) else d for d in part.dx], 4, 4)
+        for got, want in zip(part.adx, adx):
+            assert math.isnan(got) if want is None else math.isclose(got, want)
+        values = [r[3] for r in rows if r[0] == name]
+        line = sum((b > a) - (b < a) for a, b in zip(values, values[1:]))
+        assert part.ad_line.iloc[-1] == line
+
+
+def test_plain_bars_need_no_sort(spark):
+    plan = B.tumbling_bars(_records(spark), "v")._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "Sort" not in plan
 
 
 def test_indicators_stay_in_range(spark, sf001):
