@@ -119,7 +119,9 @@ def test_trend_stream_finalizes_across_batches_and_restart(spark, sf001, scratch
     ST.flush(spark, base)
     got = ST.read_trend(spark, base)
     want = TP.trend_table(typed.select("ts", "seq", F.col("x.total_input").alias("v")))
-    assert 0 < emitted_before_flush < want.count()
+    assert want.count() / 2 < emitted_before_flush < want.count()
+    for state in spark.read.parquet(f"{base}/state").groupBy("batch").count().collect():
+        assert state["count"] == 1
     assert_same_rows(got.toPandas(), want.toPandas())
     chart = ST.read_chart(spark, base)
     assert chart.count() == 3 * want.count()
