@@ -16,7 +16,6 @@ from satflow.session import run_dir
 from satflow.sources.sinks import ensure_band_destinations
 from satflow.sources.tables import stream_table
 from satflow.streaming import jobs as S
-from satflow.streaming import trends as ST
 
 
 # Columns of the bar destinations.
@@ -85,34 +84,12 @@ def stream_block_membership(spark: SparkSession, tables_dir: str) -> DataFrame:
         "block_seq", "pos", "block_hash", "tx_index", "ts")
 
 
-def _bars_versions(spark: SparkSession, tables_dir: str, name: str, lateness: str) -> DataFrame:
-    base = run_dir(spark, name)
-    _twice(lambda: S.bars_stream(stream_table(spark, tables_dir, "tx_typed"),
-                                 f"{base}/bars", f"{base}/checkpoint", lateness=lateness))
-    return spark.read.parquet(f"{base}/bars")
-
-
 def stream_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest version of every bar emitted by the updating bar stream (one day late)."""
-    latest = S.latest_bars(_bars_versions(spark, tables_dir, "stream_bars", "1 day"))
-    return latest.select("window_start", "window_end", "n", "total", "open", "high", "low",
-                         "close")
-
-
-def late_data_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Bars with a ten-minute lateness bound; later records are dropped."""
-    latest = S.latest_bars(_bars_versions(spark, tables_dir, "late_data_bars", "10 minutes"))
-    return latest.select("window_start", "window_end", "n", "total", "open", "high", "low",
-                         "close")
-
-
-def stream_closed_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Bars emitted once each, when the ten-minute watermark closes them."""
-    base = run_dir(spark, "stream_closed_bars")
-    _twice(lambda: S.closed_bars_stream(stream_table(spark, tables_dir, "tx_typed"),
-                                        f"{base}/bars", f"{base}/checkpoint"))
-    return spark.read.parquet(f"{base}/bars").select(
-        "window_start", "window_end", "n", "total", "open", "high", "low", "close")
+    base = run_dir(spark, "stream_bars")
+    _twice(lambda: S.bars_stream(stream_table(spark, tables_dir, "tx_typed"),
+                                 f"{base}/bars", f"{base}/checkpoint", lateness="1 day"))
+    return S.latest_bars(spark.read.parquet(f"{base}/bars")).select(*BAR_OUTPUT)
 
 
 def trend_sinks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -135,24 +112,6 @@ def trend_sinks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows
 
 
-def _run_trend_stream(spark: SparkSession, tables_dir: str, name: str) -> str:
-    base = run_dir(spark, name)
-    _twice(lambda: ST.trend_stream(stream_table(spark, tables_dir, "tx_typed"),
-                                   base, f"{base}/checkpoint"))
-    ST.flush(spark, base)
-    return base
-
-
-def stream_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Trend rows emitted once per final bar by the streaming trend job."""
-    return ST.read_trend(spark, _run_trend_stream(spark, tables_dir, "stream_indicators"))
-
-
-def trends_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Trend rows after two runs of the trend job sharing one checkpoint."""
-    return ST.read_trend(spark, _run_trend_stream(spark, tables_dir, "trends_restart"))
-
-
 def stream_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The block correlation run as chained stream-stream joins, read back."""
     base = run_dir(spark, "stream_correlation")
