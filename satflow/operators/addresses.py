@@ -10,30 +10,29 @@ address across reducers by key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def first_records(typed: DataFrame, *cols: str) -> DataFrame:
-    """Per transaction key, the given ``x`` fields of its smallest-seq record."""
-    picked = typed.groupBy("key").agg(
-        F.min_by(F.struct(*[F.col(f"x.{c}").alias(c) for c in cols]), "seq").alias("_r"))
-    return picked.select("key", *[F.col(f"_r.{c}").alias(c) for c in cols])
+def _address_values(lines: str) -> Column:
+    """The (addr, value) pairs of an array of outputs; no other field is read."""
+    return F.arrays_zip(F.col(f"{lines}.addr").alias("addr"), F.col(f"{lines}.value").alias("value"))
 
 
-def _outputs(firsts: DataFrame) -> DataFrame:
-    return firsts.select("key", F.explode("out").alias("o")).select(
-        "key", F.col("o.addr").alias("addr"), F.col("o.value").alias("value"))
+def first_records(typed: DataFrame, **lines: str) -> DataFrame:
+    """Per transaction key, the address values of its smallest-seq record, by column name."""
+    picked = typed.select("key", "seq", F.struct(*[
+        _address_values(path).alias(name) for name, path in lines.items()]).alias("_r"))
+    return picked.groupBy("key").agg(F.min_by("_r", "seq").alias("_r")).select("key", "_r.*")
 
 
-def _inputs(firsts: DataFrame) -> DataFrame:
-    return firsts.select("key", F.explode("inputs").alias("i")).select(
-        "key", F.col("i.prev_out.addr").alias("addr"), F.col("i.prev_out.value").alias("value"))
+def _each(firsts: DataFrame, lines: str) -> DataFrame:
+    return firsts.select("key", F.explode(lines).alias("o")).select("key", "o.addr", "o.value")
 
 
 def address_received_totals(typed: DataFrame) -> DataFrame:
     """Per output address: outputs paying it, distinct paying keys, BTC received."""
-    outs = _outputs(first_records(typed, "out"))
+    outs = _each(first_records(typed, out="x.out"), "out")
     sums = outs.groupBy("addr").agg(F.count(F.lit(1)).alias("n_outputs"),
                                     F.sum("value").alias("received"))
     n_tx = outs.select("addr", "key").distinct().groupBy("addr").agg(
@@ -43,10 +42,10 @@ def address_received_totals(typed: DataFrame) -> DataFrame:
 
 def address_net_flow(typed: DataFrame) -> DataFrame:
     """Per address: BTC received by outputs, spent by inputs, net, and keys touching it."""
-    firsts = first_records(typed, "inputs", "out")
-    flows = (_outputs(firsts).select("key", "addr", F.col("value").alias("recv"),
-                                     F.lit(None).cast("double").alias("spend"))
-             .unionByName(_inputs(firsts).filter(F.col("addr").isNotNull())
+    firsts = first_records(typed, spent="x.inputs.prev_out", out="x.out")
+    flows = (_each(firsts, "out").select("key", "addr", F.col("value").alias("recv"),
+                                         F.lit(None).cast("double").alias("spend"))
+             .unionByName(_each(firsts, "spent").filter(F.col("addr").isNotNull())
                           .select("key", "addr", F.lit(None).cast("double").alias("recv"),
                                   F.col("value").alias("spend"))))
     sums = flows.groupBy("addr").agg(

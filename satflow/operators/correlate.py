@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from satflow.session import written
+
 # Join window of both correlation joins, inclusive on both ends.
 JOIN_WINDOW = "5 minutes"
 
@@ -97,7 +99,9 @@ def correlation_misses(typed: DataFrame, members: DataFrame, blocks: DataFrame,
     t = typed.select("seq", "key", F.col("x.tx_index").alias("tx_index"))
     listed = (members.filter(F.col("tx_index").isNotNull())
               .select(F.col("tx_index").alias("_m_idx")).distinct())
-    first = membership_tx_join(members, typed, width)
+    # Both later steps need the first join; only times and keys of it are kept.
+    slim = typed.select("seq", "ts", "key", "op", F.struct("x.tx_index").alias("x"))
+    first = written(membership_tx_join(members, slim, width), "paired")
     paired = first.select(F.col("tx_seq").alias("_p_seq")).distinct()
     matched = (join_blocks(first, blocks, width)
                .select(F.col("tx_seq").alias("_c_seq")).distinct())
@@ -114,7 +118,7 @@ def correlation_misses(typed: DataFrame, members: DataFrame, blocks: DataFrame,
 def block_fill_summary(correlated: DataFrame) -> DataFrame:
     """Per block: joined rows and transactions against the size it reports."""
     per_block = correlated.groupBy("block_hash").agg(
-        F.min_by("xblock", "block_seq").alias("_xb"),
+        F.min_by(F.struct("xblock.height", "xblock.n_tx"), "block_seq").alias("_xb"),
         F.count(F.lit(1)).alias("n_rows"),
         F.count_distinct("tx_index").alias("n_tx_matched"))
     per_tx = (correlated.groupBy("block_hash", "tx_seq")
