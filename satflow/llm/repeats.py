@@ -39,13 +39,22 @@ def window_runs(docs: DataFrame, width: int) -> DataFrame:
 
     A run whose content came earlier in the same piece of a batch is already
     ``known`` to repeat.  It gets an anchor of its own, so that a passage found
-    in very many texts sends few rows to the task that compares it.
+    in very many texts sends few rows to the task that compares it.  Rows equal in
+    id and text are one document: a batch makes its runs once, and runs of
+    different batches get equal anchors, by which the later ones are left out.
     """
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "data"):
             batch = batch.sort_by([("doc_id", "ascending"), ("copy", "ascending")])
+            name = batch.column("doc_id").fill_null(0).to_numpy()
+            unnamed = batch.column("doc_id").is_null().to_numpy(zero_copy_only=False)
+            copy = batch.column("copy").to_numpy()
+            again = np.zeros(len(batch), bool)
+            again[1:] = (np.diff(name) == 0) & (unnamed[1:] == unnamed[:-1]) & (copy[1:] == copy[:-1])
             found, rows = [], []
             for row, data in enumerate(byte_views(batch.column("data"))):
+                if again[row]:
+                    continue
                 for at in range(0, max(len(data) - width + 1, 0), BLOCK):
                     first, last, anchor, content = segments(data[at:at + BLOCK + width - 1], width)
                     found.append((first + at, last + at, anchor.view(np.int64), content.view(np.int64)))
@@ -57,7 +66,7 @@ def window_runs(docs: DataFrame, width: int) -> DataFrame:
             order = np.lexsort((np.arange(len(row)), content, anchor))
             known = np.zeros(len(row), bool)
             known[order[1:]] = (np.diff(anchor[order]) == 0) & (np.diff(content[order]) == 0)
-            anchor = np.where(known, content * 31 + first * 0x9E3779B1 + row, anchor)
+            anchor = np.where(known, content * 31 + first * 0x9E3779B1 + copy[row] * 7 + name[row], anchor)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(anchor), pa.array(content), pa.array(known), batch.column("doc_id").take(pa.array(row)),
                  batch.column("copy").take(pa.array(row)), pa.array(first), pa.array(last)],
@@ -95,7 +104,9 @@ def repeated_windows(spark: SparkSession, docs: DataFrame, width: int) -> DataFr
     anchor = Window.partitionBy("anchor")
     runs = (window_runs(docs, width)
             .withColumn("varied", F.min("content").over(anchor) != F.max("content").over(anchor))
-            .withColumn("repeats", F.col("known") | (F.row_number().over(same) > 1))
+            .withColumn("place", F.rank().over(same)).withColumn("nth", F.row_number().over(same))
+            # Runs that share a place come from repeated rows; one of them stands for all.
+            .where("nth = place").withColumn("repeats", F.expr("known OR place > 1"))
             .where("repeats OR varied"))
     runs = written(spark, runs.select("anchor", "repeats", "doc_id", "copy", "first", "last"), "runs")
     # Of equal runs only the first is sorted; the later ones repeat it as a whole.
@@ -139,7 +150,7 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, keep: list[str], width:
     or earlier in the same text.  Strings are judged on the input.  ``kept`` is
     what remains, as bytes, since a span may end inside a character.  Texts that
     share a ``doc_id`` are ordered by a hash; rows equal in both are one
-    document and get the same result.
+    document, which does not repeat itself, and get the same result.
     """
     spans = repeated_windows(spark, docs, width).groupBy("doc_id", "copy").agg(
         F.collect_list("first").alias("first"), F.collect_list("last").alias("last"))
