@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from satflow.llm.common import slices
 from satflow.llm.licences import licence_words
@@ -173,10 +174,19 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, tolerance: float = 0.2)
     holds has a bound.  Null and empty texts hold nothing and empty items are
     never found; repeated rows are reported each.
     """
+    return _search(docs.select("doc_id", "text"), benchmark, tolerance)
+
+
+def _search(docs: DataFrame, benchmark: DataFrame, tolerance: float) -> DataFrame:
+    """Every item found, with all columns of its document but ``text``."""
     benchmark = benchmark.select("item_id", "text").where("text IS NOT NULL").distinct()
     volume = benchmark.agg(F.sum(F.length("text"))).first()[0] or 0
     passes = 1 + volume // (6 * PASS_WORDS)
-    schema = "doc_id bigint, item_id bigint, first_word bigint, last_word bigint, edits bigint"
+    others = [c for c in docs.columns if c != "text"]
+    found_columns = ["item_id", "first_word", "last_word", "edits"]
+    schema = StructType([docs.schema[c] for c in others])
+    for c in found_columns:
+        schema = schema.add(c, "long")
 
     def one_pass(number: int) -> DataFrame:
         part = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == number)
@@ -187,10 +197,10 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, tolerance: float = 0.2)
                 if hits := index.find(batch.column("text").to_pylist()):
                     text, *found = zip(*hits)
                     yield pa.RecordBatch.from_arrays(
-                        [batch.column("doc_id").take(pa.array(text)), *[pa.array(c, pa.int64()) for c in found]],
-                        names=["doc_id", "item_id", "first_word", "last_word", "edits"])
+                        [*[batch.column(c).take(pa.array(text)) for c in others],
+                         *[pa.array(c, pa.int64()) for c in found]], names=[*others, *found_columns])
 
-        return docs.select("doc_id", "text").mapInArrow(search, schema)
+        return docs.mapInArrow(search, schema)
 
     found = one_pass(0)
     for number in range(1, passes):
@@ -207,8 +217,12 @@ def passage_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def without_passages(docs: DataFrame, benchmark: DataFrame, tolerance: float = 0.2) -> DataFrame:
     """``docs`` without those that hold a benchmark item.
 
-    Documents that share a ``doc_id`` with such a one go too; a null ``doc_id``
-    cannot be traced back and stays.
+    Rows are found again by their id, which may be null, and a hash of their
+    text, so others that share the ``doc_id`` stay.
     """
-    found = find_passages(docs, benchmark, tolerance).select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti")
+    text_hash = F.xxhash64("text")
+    found = (_search(docs.select("doc_id", "text", text_hash.alias("copy")), benchmark, tolerance)
+             .select(F.col("doc_id").alias("found_id"), F.col("copy").alias("found_copy")).distinct())
+    told = docs.select(F.struct(*docs.columns).alias("row"), F.col("doc_id").alias("id"), text_hash.alias("text_hash"))
+    return told.join(found, told["id"].eqNullSafe(found["found_id"]) & (told["text_hash"] == found["found_copy"]),
+                     "left_anti").select("row.*")
