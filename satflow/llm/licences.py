@@ -6,10 +6,12 @@ generalised suffix automaton.  A text streams through it once; at each word the
 automaton knows the longest run of words, ending there, that occurs in any
 notice.  Long runs are then chained: runs that follow each other in the text
 and in the same notice cover it together, and the covered share is the score.
+Licences share most of their words, so the few that tell them apart must agree.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Mapping
 
 import pandas as pd
@@ -55,6 +57,14 @@ NOTICES = {
 #: Shortest run that counts, most words between chained runs, least covered share.
 LEAST_RUN, MOST_GAP, LEAST_COVER = 3, 8, 0.75
 
+#: Words that name a licence: a notice is not found without those it has.
+NAMES = frozenset({b"apache", b"attribution", b"cc", b"general", b"mit"})
+# Words that tell the licences of one family apart, and version numbers of one or two parts.
+_VARIANT = re.compile(
+    rb"(?<!\S)(?:nc|nd|sa|noncommercial|noderivatives|sharealike|affero|lesser|library|\d{1,2}(?: \d{1,2})?)(?!\S)")
+# What a label adds to that of its family.
+_VARIANT_LABEL = re.compile(r"(?:-(?:nc|nd|sa))*-\d[\d.]*$")
+
 # A-Z become a-z; every other ASCII character outside 0-9 and a-z becomes a space.
 _WORD_BYTES = bytes(
     c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c >= 128 else 32 for c in range(256))
@@ -69,18 +79,25 @@ def licence_words(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "replace").translate(_WORD_BYTES).split()
 
 
+def variant(words: list[bytes]) -> set[bytes]:
+    """The words and versions that tell licences of one family apart; version 2 is 2.0."""
+    return {w.removesuffix(b" 0") for w in _VARIANT.findall(b" ".join(words))}
+
+
 class NoticeAutomaton:
     """Every run of words of several notices, as states with links to shorter runs."""
 
     def __init__(self, notices: Mapping[str, str]):
         self.names = list(notices)
-        self.sizes = []
+        self.sizes, self.required, self.variants = [], [], []
         self.next: list[dict[bytes, int]] = [{}]
         self.link, self.length = [-1], [0]
         self.ends: list[list[tuple[int, int]]] = [[]]
         for k, notice in enumerate(notices.values()):
             last, words = 0, licence_words(notice)
             self.sizes.append(len(words))
+            self.required.append(NAMES.intersection(words))
+            self.variants.append(variant(words))
             for at, word in enumerate(words):
                 last = self._extend(last, word)
                 self.ends[last].append((k, at + 1))
@@ -140,6 +157,17 @@ class NoticeAutomaton:
         if size >= LEAST_RUN:
             yield before + 1, size, self.ends[state]
 
+    def _label(self, notice: int, words: list[bytes], begin: int, end: int) -> str | None:
+        """The notice's label, that of its family for another version or variant, or none for another name."""
+        found = words[begin:end]
+        if not self.required[notice].issubset(found):
+            return None
+        if found[-1].isdigit() and not found[-2].isdigit():
+            # The version may go on after the last word that the notice has.
+            found = words[begin:end + 1]
+        label = self.names[notice].partition(":")[0]
+        return label if variant(found) == self.variants[notice] else _VARIANT_LABEL.sub("", label)
+
     def spans(self, words: list[bytes]) -> list[tuple[str, int, int, float]]:
         """Label, first and last word, and covered share of each chain that covers enough."""
         chains: dict[int, list[tuple[int, int, int, int]]] = {}
@@ -159,9 +187,9 @@ class NoticeAutomaton:
         out = {}
         for (notice, begin), (covered, end) in best.items():
             share = covered / self.sizes[notice]
-            key = (self.names[notice].partition(":")[0], begin)
-            if share >= LEAST_COVER and share > out.get(key, (0, 0.0))[1]:
-                out[key] = (end - 1, share)
+            label = self._label(notice, words, begin, end) if share >= LEAST_COVER else None
+            if label and share > out.get((label, begin), (0, 0.0))[1]:
+                out[label, begin] = (end - 1, share)
         return [(label, begin, end, share) for (label, begin), (end, share) in sorted(out.items())]
 
 
@@ -178,7 +206,8 @@ def scan_licences(docs: DataFrame, notices: Mapping[str, str], phrases: Mapping[
     the words of a phrase stand in a row, ``first_word`` and ``last_word`` are
     the smallest and largest start (null without any), ``base_labels`` names the
     phrases found.  ``spans`` lists covered notices, ``labels`` adds theirs, and
-    ``score`` is the best covered share.  Null and empty texts have no words and
+    ``score`` is the best covered share.  A notice of another version or variant
+    than the known ones has the label of its family.  Null and empty texts have no words and
     score zero; repeated rows are scanned alike.
     """
     automaton = NoticeAutomaton(notices)
