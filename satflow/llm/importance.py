@@ -23,8 +23,10 @@ from satflow.sources.tables import table_path
 BUCKETS = 1 << 18
 #: Imagined occurrences of each word and of each word pair, against chance.
 FLOOR = {1: 3.0, 2: 30.0}
-#: Words per passage.  A text weighs as much as its least likely passage.
+#: Words per passage.  Half of a text's weight comes from all its words, half from its least likely passage.
 PASSAGE = 32
+#: Typical standard deviation of the log weights of the passages of one good text.
+SPREAD = 1.2
 #: Labelled texts, at most, that the target model is counted from.
 MOST_LABELLED = 20_000
 TOKEN = re.compile(r"\w+|[^\w\s]+")
@@ -73,8 +75,15 @@ def log_ratios(model: pd.DataFrame) -> np.ndarray:
     return out
 
 
-def passage_weight(text: str | None, ratios: np.ndarray) -> float:
-    """Log weight of the least likely passage; zero for a text without words."""
+def text_weight(text: str | None, ratios: np.ndarray) -> float:
+    """Log weight of a text, for a passage's worth of words; zero for a text without words.
+
+    It is the mean of two values: the log ratio per word over the whole text,
+    and that of the least likely passage, which shows a short harmful part of a
+    long text.  Among many equally good passages the least likely one is lower
+    by chance, by about the root of twice the log of their number, in standard
+    deviations; that is added back, so that length alone does not lower a weight.
+    """
     ones, twos = gram_buckets(text)
     if not len(ones):
         return 0.0
@@ -82,7 +91,8 @@ def passage_weight(text: str | None, ratios: np.ndarray) -> float:
     value[1:] += ratios[twos]
     total = np.concatenate([[0.0], np.cumsum(value)])
     width = min(PASSAGE, len(ones))
-    return float((total[width:] - total[:-width]).min())
+    worst = (total[width:] - total[:-width]).min() + SPREAD * np.sqrt(2 * np.log(max(len(ones) / PASSAGE, 1)))
+    return float((total[-1] * width / len(ones) + worst) / 2)
 
 
 def weigh(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -100,7 +110,7 @@ def weigh(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     ratios = log_ratios(model.toPandas())
 
     def weights(texts: pd.Series) -> pd.Series:
-        return pd.Series([passage_weight(t, ratios) for t in texts], dtype=float)
+        return pd.Series([text_weight(t, ratios) for t in texts], dtype=float)
 
     return (docs.select("doc_id", "text", F.monotonically_increasing_id().alias("place"))
             .select("doc_id", "place", F.pandas_udf(weights, "double")("text").alias("log_weight")))
