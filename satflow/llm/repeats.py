@@ -130,17 +130,25 @@ def repeated_windows(spark: SparkSession, docs: DataFrame, width: int) -> DataFr
     return runs.where("repeats").select("doc_id", "copy", "first", "last").union(sorted_)
 
 
-def remove_spans(data: np.ndarray, first: np.ndarray, last: np.ndarray, width: int) -> tuple[bytes, int, int]:
-    """The bytes outside all windows that start in the given ranges, their loss and its runs."""
+def remove_spans(data: np.ndarray, first: np.ndarray, last: np.ndarray, width: int,
+                 whole: bool = False) -> tuple[bytes, int, int]:
+    """The bytes outside all windows that start in the given ranges, their loss and its runs.
+
+    With ``whole``, the rest of a UTF-8 character that a window cuts goes too.
+    """
     edge = np.zeros(len(data) + 1, np.int64)
     np.add.at(edge, first, 1)
     np.add.at(edge, last + width, -1)
     gone = np.cumsum(edge)[:-1] > 0
+    if whole:
+        character = np.cumsum((data & 0xC0) != 0x80)
+        gone = (np.bincount(character, gone) > 0)[character]
     spans = int(gone[:1].sum() + (np.diff(gone.astype(np.int8)) == 1).sum())
     return data[~gone].tobytes(), int(gone.sum()), spans
 
 
-def remove_repeats(spark: SparkSession, docs: DataFrame, keep: list[str], width: int = 100) -> DataFrame:
+def remove_repeats(spark: SparkSession, docs: DataFrame, keep: list[str], width: int = 100,
+                   whole: bool = False) -> DataFrame:
     """``row, kept, n_bytes, n_removed, n_spans`` for every document.
 
     ``docs`` needs ``doc_id`` and ``text``; ``row`` is a struct of the columns
@@ -148,7 +156,8 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, keep: list[str], width:
     crosses documents.  A byte goes if a string of ``width`` bytes that covers
     it also starts earlier: under a smaller ``doc_id`` (null ones come last),
     or earlier in the same text.  Strings are judged on the input.  ``kept`` is
-    what remains, as bytes, since a span may end inside a character.  Texts that
+    what remains, as bytes, since a span may end inside a character; ``whole``
+    removes the rest of such a character.  Texts that
     share a ``doc_id`` are ordered by a hash; rows equal in both are one
     document, which does not repeat itself, and get the same result.
     """
@@ -161,7 +170,8 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, keep: list[str], width:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "data"):
-            found = [(data.tobytes(), 0, 0) if first is None else remove_spans(data, np.array(first), np.array(last), width)
+            found = [(data.tobytes(), 0, 0) if first is None
+                     else remove_spans(data, np.array(first), np.array(last), width, whole)
                      for data, first, last in zip(byte_views(batch.column("data")), batch.column("first").to_pylist(),
                                                   batch.column("last").to_pylist())]
             kept, removed, runs = zip(*found)
@@ -179,12 +189,12 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, keep: list[str], width:
 def without_repeats(spark: SparkSession, docs: DataFrame, width: int = 100) -> DataFrame:
     """``docs`` with repeated passages cut out of ``text`` and ``n_chars`` brought up to date.
 
-    Characters cut in half are dropped, and so are documents with nothing left.
+    Characters cut in half are dropped, and so are documents with nothing left;
+    a text in which nothing repeats is not changed.
     """
     others = [c for c in docs.columns if c != "text"]
-    told = remove_repeats(spark, docs, others or ["doc_id"], width).where("octet_length(kept) > 0")
-    text = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit(""))
-    told = told.select("row", text.alias("text"))
+    told = remove_repeats(spark, docs, others or ["doc_id"], width, whole=True).where("octet_length(kept) > 0")
+    told = told.select("row", F.col("kept").cast("string").alias("text"))
     return told.select(*[
         F.col("text") if c == "text" else F.length("text").cast(docs.schema[c].dataType).alias(c)
         if c == "n_chars" else F.col("row")[c].alias(c) for c in docs.columns])
