@@ -75,6 +75,7 @@ class PassageIndex:
         self.number = {w: i + 1 for i, w in enumerate(sorted({w for _, ws in self.items for w in ws}))}
         self.pairs = np.unique([a * (len(self.number) + 1) + b for _, ws in self.items
                                 for a, b in zip(self.numbers(ws), self.numbers(ws[1:]))] or [0])
+        self.singles = np.unique([self.number[ws[0]] for _, ws in self.items if len(ws) == 1])
         longest = max((window_size(len(ws)) for _, ws in self.items), default=1)
         rng = np.random.default_rng(seed)
         self.moves = rng.integers(0, 2, (WALKS, 2 * longest, len(self.number) + 1), dtype=np.int8)
@@ -118,8 +119,11 @@ class PassageIndex:
         """Windows that share enough word pairs with the benchmark to be within reach.
 
         An edit breaks at most two pairs of neighbours, so a window with fewer
-        known pairs than that leaves cannot match, and none is lost.
+        known pairs than that leaves cannot match, and none is lost.  A window
+        of one word has no pair; it must be an item itself.
         """
+        if size == 1:
+            return np.flatnonzero(np.isin(ids, self.singles))
         longest = max(size + 1, size * 5 // 4)
         least = size - 1 - 2 * int(self.tolerance * longest)
         return np.flatnonzero(pairs[size - 1:] - pairs[:len(pairs) - size + 1] >= max(least, 1))
