@@ -8,10 +8,9 @@ Two chained inner interval joins, both inclusive within +-5 minutes:
    around the later of the two times of the first join.
 
 Every qualifying pair is emitted, so repeated records multiply; NULL keys
-never match.  Both are equi-joins with a range filter, so Spark plans them
-as sort-merge (or, when adaptive execution measures one side small enough,
-broadcast) joins on the key with the time bound applied per pair; no
-nested-loop join appears.  Skewed keys are split by adaptive skew handling.
+never match.  Both are interval joins (:mod:`satflow.operators.intervals`):
+equi-joins on the key and a cell of time, so no nested-loop join appears and
+a busy key is spread over the cells.
 """
 
 from __future__ import annotations
@@ -19,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from satflow.operators.intervals import interval_join
 from satflow.session import written
 
 # Join window of both correlation joins, inclusive on both ends.
@@ -28,10 +28,6 @@ JOIN_WINDOW = "5 minutes"
 CORRELATION_TAG = "txWithBlockCorrelation"
 
 
-def _interval(width: str):
-    return F.expr(f"INTERVAL {width}")
-
-
 def secs(c):
     """Epoch seconds of a timestamp, with microseconds, as double."""
     return F.unix_micros(c) / F.lit(1e6)
@@ -53,18 +49,12 @@ def membership_tx_join(members: DataFrame, typed: DataFrame,
     ``joined_ts`` is the later of the two record times; the second join is
     anchored on it.
     """
-    m = members.select(F.col("seq").alias("member_seq"), "block_hash",
-                       F.col("tx_index").alias("m_tx_index"),
-                       F.col("ts").alias("member_ts"))
-    t = typed.select(F.col("seq").alias("tx_seq"), F.col("ts").alias("tx_ts"),
-                     "key", "op", "x", F.col("x.tx_index").alias("tx_index"))
-    d = _interval(width)
-    cond = ((m["m_tx_index"] == t["tx_index"])
-            & (t["tx_ts"] >= m["member_ts"] - d)
-            & (t["tx_ts"] <= m["member_ts"] + d))
-    return (m.join(t, cond, "inner")
-            .drop("m_tx_index")
-            .withColumn("joined_ts", F.greatest("member_ts", "tx_ts")))
+    return interval_join(
+        typed, members, [("x.tx_index", "tx_index")], width, width,
+        lambda t, m: [m("seq").alias("member_seq"), m("block_hash").alias("block_hash"),
+                      m("ts").alias("member_ts"), t("seq").alias("tx_seq"), t("ts").alias("tx_ts"),
+                      t("key").alias("key"), t("op").alias("op"), t("x").alias("x"),
+                      t("x.tx_index").alias("tx_index"), F.greatest(m("ts"), t("ts")).alias("joined_ts")])
 
 
 def block_correlation(members: DataFrame, typed: DataFrame, blocks: DataFrame,
@@ -80,17 +70,14 @@ def block_correlation(members: DataFrame, typed: DataFrame, blocks: DataFrame,
 
 def join_blocks(first: DataFrame, blocks: DataFrame, width: str = JOIN_WINDOW) -> DataFrame:
     """The second join, from the rows of :func:`membership_tx_join`."""
-    b = blocks.select(F.col("block_hash").alias("b_hash"), F.col("seq").alias("block_seq"),
-                      F.col("ts").alias("block_ts"), F.col("x_block").alias("xblock"))
-    d = _interval(width)
-    cond = ((first["block_hash"] == b["b_hash"])
-            & (b["block_ts"] >= first["joined_ts"] - d)
-            & (b["block_ts"] <= first["joined_ts"] + d))
-    return first.join(b, cond, "inner").select(
-        "block_hash", F.lit(CORRELATION_TAG).alias("tag"),
-        "tx_seq", "member_seq", "block_seq", "tx_index",
-        "tx_ts", "member_ts", "block_ts",
-        F.col("x").alias("xtx"), "xblock")
+    kept = ["block_hash", "tx_seq", "member_seq", "tx_index", "tx_ts", "member_ts"]
+    return interval_join(
+        first, blocks, [("block_hash", "block_hash")], width, width,
+        lambda f, b: [*[f(c).alias(c) for c in kept], b("seq").alias("block_seq"), b("ts").alias("block_ts"),
+                      f("x").alias("xtx"), b("x_block").alias("xblock"), F.lit(CORRELATION_TAG).alias("tag")],
+        times=("joined_ts", "ts"),
+    ).select("block_hash", "tag", "tx_seq", "member_seq", "block_seq", "tx_index",
+             "tx_ts", "member_ts", "block_ts", "xtx", "xblock")
 
 
 def correlation_misses(typed: DataFrame, members: DataFrame, blocks: DataFrame,

@@ -21,6 +21,7 @@ from satflow.operators import correlate as C
 from satflow.operators import indicators as I
 from satflow.operators import normalize as N
 from satflow.operators import routing as R
+from satflow.operators.intervals import interval_join
 
 # Separator between alert texts in the severity logs; alert texts contain
 # newlines themselves, so a line-based log could not be split back.
@@ -194,30 +195,28 @@ def correlation_stream(members: DataFrame, typed: DataFrame, blocks: DataFrame,
     to membership time plus twice ``width``), and the exact bound is applied
     as a filter on the joined rows.  Output rows equal the batch correlation.
     """
+    first = interval_join(
+        typed.withWatermark("ts", lateness), members.withWatermark("ts", lateness),
+        [("x.tx_index", "tx_index")], width, width,
+        # One event-time column per stream: membership time stays the event
+        # time, the transaction time is carried as a plain value.
+        lambda t, m: [m("seq").alias("member_seq"), m("block_hash").alias("block_hash"),
+                      m("ts").alias("member_ts"), t("seq").alias("tx_seq"),
+                      F.timestamp_micros(F.unix_micros(t("ts"))).alias("tx_ts"),
+                      t("x").alias("xtx"), t("x.tx_index").alias("tx_index")])
+    wide = f"{2 * B.window_seconds(width)} seconds"
+    kept = ["block_hash", "tx_seq", "member_seq", "tx_index", "tx_ts", "member_ts", "xtx"]
+    joined = interval_join(
+        first, blocks.withWatermark("ts", lateness), [("block_hash", "block_hash")], width, wide,
+        lambda f, b: [*[f(c).alias(c) for c in kept], b("seq").alias("block_seq"),
+                      b("ts").alias("block_ts"), b("x_block").alias("xblock")],
+        times=("member_ts", "ts"))
     d = F.expr(f"INTERVAL {width}")
-    m = members.withWatermark("ts", lateness).select(
-        F.col("seq").alias("member_seq"), "block_hash",
-        F.col("tx_index").alias("m_tx_index"), F.col("ts").alias("member_ts"))
-    t = typed.withWatermark("ts", lateness).select(
-        F.col("seq").alias("tx_seq"), F.col("ts").alias("tx_ts"), "x",
-        F.col("x.tx_index").alias("tx_index"))
-    first = m.join(t, (m["m_tx_index"] == t["tx_index"])
-                   & (t["tx_ts"] >= m["member_ts"] - d) & (t["tx_ts"] <= m["member_ts"] + d),
-                   "inner").drop("m_tx_index")
-    # One event-time column per stream: membership time stays the event
-    # time, the transaction time is carried as a plain value.
-    first = first.withColumn("tx_ts", F.timestamp_micros(F.unix_micros("tx_ts")))
-    b = blocks.withWatermark("ts", lateness).select(
-        F.col("block_hash").alias("b_hash"), F.col("seq").alias("block_seq"),
-        F.col("ts").alias("block_ts"), F.col("x_block").alias("xblock"))
-    joined = first.join(b, (first["block_hash"] == b["b_hash"])
-                        & (b["block_ts"] >= first["member_ts"] - d)
-                        & (b["block_ts"] <= first["member_ts"] + d + d), "inner")
     later = F.greatest("member_ts", "tx_ts")
     exact = joined.filter((F.col("block_ts") >= later - d) & (F.col("block_ts") <= later + d))
     out = exact.select("block_hash", F.lit(C.CORRELATION_TAG).alias("tag"), "tx_seq",
                        "member_seq", "block_seq", "tx_index", "tx_ts", "member_ts", "block_ts",
-                       F.col("x").alias("xtx"), "xblock")
+                       "xtx", "xblock")
     writer = out.writeStream.format("parquet").option("path", out_dir).outputMode("append")
     return _start(writer, checkpoint, trigger)
 
