@@ -1,4 +1,4 @@
-"""Routing of typed transactions into size bands, and threshold alerts.
+"""Routing of records by conditions or size bands, and threshold alerts.
 
 All of these are narrow projections over the typed records, except the
 summaries, which aggregate with a map-side partial step before the shuffle
@@ -7,12 +7,43 @@ summaries, which aggregate with a map-side partial step before the shuffle
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from satflow.functions.bands import alert_message, severity, size_band
 
 
+def first_route(routes: Mapping[str, Column]) -> Column:
+    """The name of the first condition that holds, in the caller's order; null if none does."""
+    found = None
+    for name, holds in routes.items():
+        found = F.when(holds, F.lit(name)) if found is None else found.when(holds, F.lit(name))
+    return F.lit(None).cast("string") if found is None else found
+
+
+def route_records(records: DataFrame, routes: Mapping[str, Column], column: str = "route") -> DataFrame:
+    """Records with the route they take in ``column``; those that meet no condition are dropped.
+
+    Works on tables and streams.  ``routes`` also names the destinations, see
+    :func:`satflow.sources.sinks.write_by_route`.
+    """
+    return records.withColumn(column, first_route(routes)).filter(F.col(column).isNotNull())
+
+
+def shape_routes(inputs: Column | str = "x.inputs", outputs: Column | str = "x.out") -> dict[str, Column]:
+    """Conditions on how many inputs and outputs a transaction has; a null list has none."""
+    i, o = F.greatest(F.size(inputs), F.lit(0)), F.greatest(F.size(outputs), F.lit(0))
+    return {
+        "minted": i == 0,
+        "consolidation": (i >= 10) & (o <= 2),
+        "payout": o >= 10,
+        "sweep": o == 1,
+        "payment": o == 2,
+    }
+
+
 def route_by_size(typed: DataFrame, value: str | Column = "x.total_input") -> DataFrame:
     """Typed records with their band; NULL and NaN amounts are dropped.
 

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from satflow.operators import correlate as C
 from satflow.operators import routing as R
 from satflow.plans.duck import nan_safe
+from satflow.session import run_dir
+from satflow.sources.sinks import publish_keyed, read_keyed, record_text
 from satflow.sources.tables import read_block_members, read_blocks, read_tx_typed
 
 
@@ -57,6 +60,21 @@ def alert_confirmations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.alert_confirmations(alerts, C.block_correlation(members, typed, blocks))
 
 
+def keyed_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transactions under their hash and correlated rows under their block's hash, as text, read back."""
+    typed, members, blocks = _inputs(spark, tables_dir)
+    base, none = run_dir(spark, "keyed_publish"), F.lit(None).cast("bigint")
+    publish_keyed(typed.select(
+        "key", F.col("seq").alias("tx_seq"), none.alias("member_seq"), none.alias("block_seq"),
+        record_text("key", "op", "x").alias("value")), f"{base}/transactions")
+    publish_keyed(C.block_correlation(members, typed, blocks).withColumnRenamed("tag", "op").select(
+        F.col("block_hash").alias("key"), "tx_seq", "member_seq", "block_seq",
+        record_text("block_hash", "op", "xtx", "xblock").alias("value")), f"{base}/joined")
+    found = [read_keyed(spark, f"{base}/{dest}").select(F.lit(dest).alias("dest"), "*")
+             for dest in ("transactions", "joined")]
+    return found[0].unionByName(found[1])
+
+
 def block_tx_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per block, the share of its listed transactions the typed stream saw."""
     return C.block_tx_coverage(read_blocks(spark, tables_dir), read_tx_typed(spark, tables_dir))

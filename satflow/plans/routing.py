@@ -9,7 +9,7 @@ from satflow.operators import bars as B
 from satflow.operators import routing as R
 from satflow.plans.duck import nan_safe
 from satflow.session import run_dir
-from satflow.sources.sinks import write_by_band
+from satflow.sources.sinks import write_by_band, write_by_route
 from satflow.sources.tables import read_events, read_tx_typed
 
 
@@ -22,6 +22,15 @@ def route_by_size(spark: SparkSession, tables_dir: str) -> DataFrame:
     return routed_sink(spark, tables_dir)
 
 
+def route_by_shape(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each record in the destination of its shape: minted, consolidation, payout, sweep or payment."""
+    routes = R.shape_routes()
+    path = f"{run_dir(spark, 'route_by_shape')}/routes"
+    routed = R.route_records(read_tx_typed(spark, tables_dir), routes).select("seq", "ts", "key", "route")
+    write_by_route(routed, path, "route", routes)
+    return spark.read.schema(routed.schema).parquet(path)
+
+
 def threshold_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """An alert per record in band 5 (ALERT_high) or 6 (ALERT_very_high)."""
     return R.threshold_alerts(read_tx_typed(spark, tables_dir))
@@ -61,6 +70,15 @@ SELECT seq, ts, key, x.total_input AS total_input,
 FROM tx_typed WHERE x.total_input IS NOT NULL AND NOT isnan(x.total_input)
 """)
 
+ROUTE_BY_SHAPE_SQL = """
+WITH s AS (SELECT seq, ts, key, coalesce(len(x.inputs), 0) AS i, coalesce(len(x.out), 0) AS o FROM tx_typed)
+SELECT * FROM (
+  SELECT seq, ts, key, CASE WHEN i = 0 THEN 'minted' WHEN i >= 10 AND o <= 2 THEN 'consolidation'
+                            WHEN o >= 10 THEN 'payout' WHEN o = 1 THEN 'sweep' WHEN o = 2 THEN 'payment' END AS route
+  FROM s)
+WHERE route IS NOT NULL
+"""
+
 BAND_SUMMARY_SQL = nan_safe(f"""
 SELECT category, count(*) AS n, sum(total_input) AS total_input, sum(fees) AS fees
 FROM (SELECT x.total_input AS total_input, x.fees AS fees,

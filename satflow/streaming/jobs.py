@@ -10,6 +10,8 @@ every batch exactly once.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,6 +24,7 @@ from satflow.operators import indicators as I
 from satflow.operators import normalize as N
 from satflow.operators import routing as R
 from satflow.operators.intervals import interval_join
+from satflow.sources.sinks import BANDS, ensure_destinations
 
 # Separator between alert texts in the severity logs; alert texts contain
 # newlines themselves, so a line-based log could not be split back.
@@ -53,13 +56,22 @@ ROUTED_SCHEMA = T.StructType([
     T.StructField("category", T.IntegerType())])
 
 
+def fan_out_stream(routed: DataFrame, column: str, routes: Iterable[str | int], out_dir: str,
+                   checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Append a stream's records to the destination of their route (``column=route``).
+
+    ``routes`` are all that there can be; each has its folder from the start.
+    """
+    ensure_destinations(routed.sparkSession, out_dir, routed.schema, column, routes)
+    writer = (routed.writeStream.format("parquet").option("path", out_dir)
+              .partitionBy(column).outputMode("append"))
+    return _start(writer, checkpoint, trigger)
+
+
 def route_stream(typed: DataFrame, out_dir: str, checkpoint: str,
                  trigger: dict | None = None) -> StreamingQuery:
     """Route records into one destination folder per band (``category=N``)."""
-    routed = R.routed_rows(typed)
-    writer = (routed.writeStream.format("parquet").option("path", out_dir)
-              .partitionBy("category").outputMode("append"))
-    return _start(writer, checkpoint, trigger)
+    return fan_out_stream(R.routed_rows(typed), "category", BANDS, out_dir, checkpoint, trigger)
 
 
 def _echo_partition(rows) -> None:
