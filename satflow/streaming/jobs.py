@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -80,26 +80,37 @@ def _echo_partition(rows) -> None:
         print(row[0], flush=True)
 
 
+def start_alert_logs(spark: SparkSession, log_dir: str) -> None:
+    """Create the log of every severity that has none yet."""
+    nothing = spark.createDataFrame([], "message string")
+    for severity in SEVERITY.values():
+        nothing.write.mode("ignore").text(f"{log_dir}/severity={severity}/batch=none")
+
+
+def write_alert_log(alerts: DataFrame, log_dir: str, batch: str) -> None:
+    """Add the texts of ``alerts`` to the log of their severity, in a folder of the batch's own."""
+    (alerts.select("severity", F.lit(batch).alias("batch"), "message").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("severity", "batch")
+     .option("lineSep", ALERT_SEPARATOR).text(log_dir))
+
+
 def alert_stream(typed: DataFrame, alerts_dir: str, log_dir: str, checkpoint: str,
                  trigger: dict | None = None) -> StreamingQuery:
     """Raise alerts, append them to one text log per severity, echo them.
 
     ``alerts_dir`` keeps the alert rows; ``log_dir/severity=S`` is the log of
     one severity, to which each batch adds a folder of its own.  Both logs
-    exist from the start, also while there is nothing to report.  Every alert is echoed to the console by the task that holds it,
-    so the echo is whole without passing alerts through the driver.
+    exist from the start, also while there is nothing to report.  Every alert is
+    echoed to the console by the task that holds it, so the echo is whole without
+    passing alerts through the driver.
     """
     alerts = R.threshold_alerts(typed)
-    nothing = typed.sparkSession.createDataFrame([], "message string")
-    for severity in SEVERITY.values():
-        nothing.write.mode("ignore").text(f"{log_dir}/severity={severity}/batch=none")
+    start_alert_logs(typed.sparkSession, log_dir)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         batch.write.mode("overwrite").parquet(_batch_dir(alerts_dir, batch_id))
-        (batch.select("severity", F.lit(str(batch_id)).alias("batch"), "message").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("severity", "batch")
-         .option("lineSep", ALERT_SEPARATOR).text(log_dir))
+        write_alert_log(batch, log_dir, str(batch_id))
         echo = batch.select(F.concat(F.when(F.col("severity") == "ALERT_high", "1) ")
                                      .otherwise("2) "), F.col("message")).alias("alert"))
         echo.foreachPartition(_echo_partition)
