@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import os
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -21,71 +21,30 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from satflow.llm.common import slices, written
+from satflow.llm.transducer import transducer
 from satflow.sources.tables import table_path
 
 #: Parts into which the pieces of one length are dealt while they are ranked.
 PARTS = 64
-#: Words whose ids a process remembers.
-REMEMBERED = 400_000
 
 
-class WordEncoder:
-    """Token ids of whole texts, for tokenizers that never join across white space.
+@lru_cache(maxsize=1)
+def encoder(path: str) -> Callable[[list[str | None]], list[bytes]]:
+    """Turns texts into little-endian 32-bit ids; a process keeps it from task to task.
 
-    Most words of a text have been seen before, so each distinct run between
-    blanks is encoded once and remembered.
+    A tokenizer that can't be compiled encodes whole texts with its own library.
     """
-
-    def __init__(self, path: str, end_id: int):
+    try:
+        return transducer(path).ids
+    except ValueError:
         from tokenizers import Tokenizer
-        self.tokenizer = Tokenizer.from_file(path)
-        self.end = np.array([end_id], "<u4").tobytes()
-        self.known: dict[str, bytes] = {}
-
-    def _learn(self, plain: list[str], other: list[str]) -> None:
-        """Remember the ids of new words; ``plain`` ones consist of letters.
-
-        Such a word is one piece to the tokenizer, so many are encoded in one
-        call and told apart by their piece numbers.
-        """
-        for at in range(0, len(plain), 500):
-            part = plain[at:at + 500]
-            found = self.tokenizer.encode(" ".join(part), add_special_tokens=False)
-            ids = np.array(found.ids, "<u4").tobytes()
-            cuts = (4 * np.flatnonzero(np.diff(found.word_ids)) + 4).tolist()
-            if len(cuts) + 1 == len(part):
-                self.known.update(zip(part, map(ids.__getitem__, map(slice, [0, *cuts], [*cuts, len(ids)]))))
-            else:
-                other = other + part
-        for word, found in zip(other, self.tokenizer.encode_batch_fast(other, add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, "<u4").tobytes()
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Little-endian 32-bit ids of every text, each followed by the end id."""
-        runs = [(t or "").replace("\n", " ").split(" ") for t in texts]
-        if len(self.known) > REMEMBERED:
-            self.known = {}
-        # Marks after a word of letters are a piece of their own, and case never counts.
-        stems, other = {}, []
-        for word in set().union(*runs).difference(self.known):
-            stem = word.rstrip(".,")
-            low = stem.lower()
-            if low.isalpha():
-                stems[word] = low if low.isascii() else stem, word[len(stem):]
-            else:
-                other.append(word)
-        marks = {mark for _, mark in stems.values()}.difference(self.known, other)
-        self._learn(list({stem for stem, _ in stems.values()}.difference(self.known)), [*other, *marks])
-        known = self.known
-        for word, (stem, mark) in stems.items():
-            known[word] = known[stem] + known[mark] if mark else known[stem]
-        return [b"".join(map(known.__getitem__, words)) + self.end for words in runs]
+        plain = Tokenizer.from_file(path)
 
+    def encode(texts: list[str | None]) -> list[bytes]:
+        found = plain.encode_batch([t or "" for t in texts], add_special_tokens=False)
+        return [np.array(e.ids, "<u4").tobytes() for e in found]
 
-@lru_cache(maxsize=1)
-def word_encoder(path: str, end_id: int) -> WordEncoder:
-    """The encoder of this process, which keeps its words from task to task."""
-    return WordEncoder(path, end_id)
+    return encode
 
 
 def cut_documents(docs: DataFrame, tokenizer: str, end_id: int, window: int, with_ids: bool) -> DataFrame:
@@ -97,10 +56,11 @@ def cut_documents(docs: DataFrame, tokenizer: str, end_id: int, window: int, wit
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder = word_encoder(tokenizer, end_id)
+        encode, end = encoder(tokenizer), np.array([end_id], "<u4").tobytes()
         for batch in slices(batches, "text", 1 << 20):
             rows = []
-            for row, ids in enumerate(encoder.encode(batch.column("text").to_pylist())):
+            for row, ids in enumerate(encode(batch.column("text").to_pylist())):
+                ids += end
                 for start in range(0, len(ids), 4 * window):
                     piece = ids[start:start + 4 * window]
                     rows.append((row, start // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4, piece))
