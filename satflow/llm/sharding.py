@@ -3,9 +3,10 @@
 Shards that are even in bytes only can differ widely in tokens or rows, and the
 fullest one holds up every reader.  Documents with equal texts form a group
 that stays together, so a shard never needs another one to drop copies.
-Groups are dealt into a fixed number of lots by hash, and the lots, each a
-vector of bytes, tokens and rows, are placed one by one where the dot product
-with what the shards still lack is highest.
+Small groups are dealt into a fixed number of lots by hash, a group that would
+fill a lot is a lot of its own, and the lots, each a vector of bytes, tokens and
+rows, are placed one by one where the dot product with what the shards still
+lack is highest.
 """
 
 from __future__ import annotations
@@ -19,8 +20,6 @@ from satflow.sources.tables import table_path
 
 #: Lots per shard.  More lots make shards more even; the plan grows with them.
 LOTS = 256
-#: A group of equal texts over this part of a shard is spread.
-WIDE = 8
 
 
 def place_lots(sizes: np.ndarray, shards: int) -> np.ndarray:
@@ -48,9 +47,10 @@ def shard_documents(spark: SparkSession, docs: DataFrame, shards: int = 16) -> D
     ``docs`` needs ``doc_id`` and ``text``.  ``size`` is the text's length in
     UTF-8 bytes plus one (a null text counts as empty), and shards are near
     equal in its sum.  ``slot`` counts the rows of a shard from 0 without gaps.
-    Rows with equal texts share a shard, unless they would fill over an eighth
-    of one: such a group is spread over as many lots as it fills.  There can be
-    no more than eight such groups per shard, so their list is broadcast.
+    Rows with equal texts share a shard, unless they have more bytes than a shard's
+    fair share: only such a group is spread, over as many lots as it fills.
+    There can be no more groups over the size of a lot than there are lots, so
+    their list is broadcast.
     Tokens are estimated by the spaces between words.
     Repeated rows get slots of their own.  No rows give no rows.
     """
@@ -62,13 +62,14 @@ def shard_documents(spark: SparkSession, docs: DataFrame, shards: int = 16) -> D
         (F.length(text) - F.length(F.replace(text, F.lit(" "))) + 1).cast("bigint").alias("tokens")), "sizes")
     lots = shards * LOTS
     total = told.agg(F.sum("size")).first()[0] or 0
-    lot_share = max(1, total // lots)
-    wide = (told.groupBy("copy", "size").agg(F.count("*").alias("n"))
-            .where(F.col("n") * F.col("size") > total / (shards * WIDE)).where("n > 1")
-            .select("copy", "size", F.ceil(F.col("n") * F.col("size") / lot_share).alias("parts")))
-    part = F.when(F.col("parts").isNull(), 0).otherwise(F.pmod(F.xxhash64("place"), F.col("parts")))
-    dealt = (told.join(F.broadcast(wide), ["copy", "size"], "left")
-             .withColumn("lot", F.pmod(F.xxhash64("copy", "size", part), F.lit(lots)).cast("int")))
+    volume = F.col("n") * F.col("size")
+    large = (told.groupBy("copy", "size").agg(F.count("*").alias("n")).where(volume > total / lots)
+             .select("copy", "size", F.when(volume > total / shards, F.ceil(volume / max(1, total // lots)))
+                     .otherwise(1).alias("parts")))
+    own = F.xxhash64("copy", "size", F.pmod(F.xxhash64("place"), F.col("parts")))
+    dealt = (told.join(F.broadcast(large), ["copy", "size"], "left")
+             .withColumn("lot", F.when(F.col("parts").isNull(), F.pmod(F.xxhash64("copy", "size"), F.lit(lots)))
+                         .otherwise(own)))
     sums = dealt.groupBy("lot").agg(F.sum("size"), F.sum("tokens"), F.count("*")).orderBy("lot").collect()
     if not sums:
         return dealt.select("doc_id", "size", "text_crc32", F.lit(0).alias("shard"), "place")\
@@ -80,7 +81,7 @@ def shard_documents(spark: SparkSession, docs: DataFrame, shards: int = 16) -> D
     for row, shard in zip(sums, placed.tolist()):
         plan.append((row[0], shard, taken[shard]))
         taken[shard] += row[3]
-    plan = F.broadcast(spark.createDataFrame(plan, "lot int, shard int, base bigint"))
+    plan = F.broadcast(spark.createDataFrame(plan, "lot bigint, shard int, base bigint"))
     order = Window.partitionBy("lot").orderBy("doc_id", "place")
     return (dealt.withColumn("rank", F.row_number().over(order)).join(plan, "lot").select(
         "doc_id", "size", "text_crc32", "shard", (F.col("base") + F.col("rank") - 1).alias("slot")))
