@@ -64,26 +64,29 @@ def shard_documents(spark: SparkSession, docs: DataFrame, shards: int = 16) -> D
     total = told.agg(F.sum("size")).first()[0] or 0
     volume = F.col("n") * F.col("size")
     large = (told.groupBy("copy", "size").agg(F.count("*").alias("n")).where(volume > total / lots)
-             .select("copy", "size", F.when(volume > total / shards, F.ceil(volume / max(1, total // lots)))
-                     .otherwise(1).alias("parts")))
-    own = F.xxhash64("copy", "size", F.pmod(F.xxhash64("place"), F.col("parts")))
-    dealt = (told.join(F.broadcast(large), ["copy", "size"], "left")
+             .select("copy", "size", (volume > total / shards).alias("split"),
+                     F.ceil(volume / max(1, total // lots)).alias("parts")))
+    # Rows are numbered part by part, also where all parts of a group make one lot.
+    part = F.when(F.col("parts").isNull(), 0).otherwise(F.pmod(F.xxhash64("place"), F.col("parts")))
+    own = F.xxhash64("copy", "size", F.when(F.col("split"), F.col("part")).otherwise(0))
+    dealt = (told.join(F.broadcast(large), ["copy", "size"], "left").withColumn("part", part)
              .withColumn("lot", F.when(F.col("parts").isNull(), F.pmod(F.xxhash64("copy", "size"), F.lit(lots)))
                          .otherwise(own)))
-    sums = dealt.groupBy("lot").agg(F.sum("size"), F.sum("tokens"), F.count("*")).orderBy("lot").collect()
+    sums = dealt.groupBy("lot", "part").agg(F.sum("size"), F.sum("tokens"), F.count("*")).orderBy("lot", "part").collect()
     if not sums:
-        return dealt.select("doc_id", "size", "text_crc32", F.lit(0).alias("shard"), "place")\
-            .withColumnRenamed("place", "slot")
-    sizes = np.array([r[1:] for r in sums], float)
-    placed = place_lots(sizes, shards)
+        return dealt.select("doc_id", "size", "text_crc32", F.lit(0).alias("shard"), F.col("place").alias("slot"))
+    names, lot_of = np.unique([r[0] for r in sums], return_inverse=True)
+    sizes = np.zeros((len(names), 3))
+    np.add.at(sizes, lot_of, np.array([r[2:] for r in sums], float))
+    placed = place_lots(sizes, shards)[lot_of]
     taken = [0] * shards
     plan = []
     for row, shard in zip(sums, placed.tolist()):
-        plan.append((row[0], shard, taken[shard]))
-        taken[shard] += row[3]
-    plan = F.broadcast(spark.createDataFrame(plan, "lot bigint, shard int, base bigint"))
-    order = Window.partitionBy("lot").orderBy("doc_id", "place")
-    return (dealt.withColumn("rank", F.row_number().over(order)).join(plan, "lot").select(
+        plan.append((row[0], row[1], shard, taken[shard]))
+        taken[shard] += row[4]
+    plan = F.broadcast(spark.createDataFrame(plan, "lot bigint, part bigint, shard int, base bigint"))
+    order = Window.partitionBy("lot", "part").orderBy("doc_id", "place")
+    return (dealt.withColumn("rank", F.row_number().over(order)).join(plan, ["lot", "part"]).select(
         "doc_id", "size", "text_crc32", "shard", (F.col("base") + F.col("rank") - 1).alias("slot")))
 
 
