@@ -49,6 +49,21 @@ def _media(parts: Column) -> Column:
     return F.filter(parts, lambda p: p["kind"].isin(*MEDIA))
 
 
+def _joined(parts: Column) -> Column:
+    """The parts with neighbouring texts made one, so that no control string can hide across two."""
+    def is_text(part: Column) -> Column:
+        return ~F.coalesce(part["kind"].isin(*MEDIA), F.lit(False))
+
+    def add(done: Column, part: Column) -> Column:
+        last = F.get(done, F.size(done) - 1)
+        text = F.concat(*[F.coalesce(p["text"], F.lit("")) for p in (last, part)])
+        return F.when(last.isNotNull() & is_text(last) & is_text(part), F.concat(
+            F.slice(done, F.lit(1), F.size(done) - 1), text_part(text))).otherwise(F.concat(done, F.array(part)))
+
+    return F.when(F.size(parts) < 2, parts).otherwise(
+        F.aggregate(parts, F.array().cast(f"array<{PART}>"), add))
+
+
 def format_chats(turns: DataFrame) -> DataFrame:
     """One row per conversation: ``conv_id, n_turns, segments, attachments``.
 
@@ -73,7 +88,7 @@ def format_chats(turns: DataFrame) -> DataFrame:
     body = F.array_join(F.transform("parts", lambda p, i: _visit(
         p, F.col("seen") + F.size(_media(F.slice("parts", F.lit(1), i))))), "")
     told = (turns.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"),
-                         parts.alias("parts"))
+                         _joined(parts).alias("parts"))
             .withColumns({
                 "place": F.row_number().over(order),
                 "seen": F.coalesce(F.sum(F.size(_media(F.col("parts")))).over(before), F.lit(0))})
