@@ -231,9 +231,12 @@ def scan_licences(docs: DataFrame, notices: Mapping[str, str], phrases: Mapping[
             found = pd.DataFrame([scan(t) for t in batch["text"]], columns=names)
             for c in ("first_word", "last_word"):
                 found[c] = found[c].astype("Int64")
-            yield found.assign(doc_id=batch["doc_id"].astype("Int64").to_numpy(dtype=object))
+            yield found.assign(doc_id=batch["doc_id"])
 
-    return docs.select("doc_id", "text").mapInPandas(scan_all, f"{REPORT}, doc_id bigint").select("doc_id", *names)
+    # As text, since numbers beside a null would reach pandas as floats, which blur large ids.
+    kind = docs.schema["doc_id"].dataType
+    return (docs.select(F.col("doc_id").cast("string"), "text").mapInPandas(scan_all, f"{REPORT}, doc_id string")
+            .select(F.col("doc_id").cast(kind), *names))
 
 
 def licence_report(spark: SparkSession, tables_dir: str) -> DataFrame:

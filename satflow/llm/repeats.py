@@ -94,7 +94,7 @@ def _first_places(runs: pd.DataFrame, width: int) -> pd.DataFrame:
     new = np.flatnonzero(np.concatenate([[True], (np.diff(row) != 0) | (np.diff(start) != 1)])) if len(row) else row
     end = np.concatenate([new[1:], [len(row)]]) - 1 if len(row) else row
     return pd.DataFrame({
-        "doc_id": runs["doc_id"].astype("Int64").to_numpy(dtype=object)[row[new]],
+        "nameless": runs["nameless"].to_numpy()[row[new]], "doc_id": runs["doc_id"].to_numpy()[row[new]],
         "copy": runs["copy"].to_numpy()[row[new]], "first": start[new], "last": start[end]})
 
 
@@ -118,15 +118,18 @@ def repeated_windows(spark: SparkSession, docs: DataFrame, width: int) -> DataFr
     cut = F.transform("runs", lambda r: F.struct(
         r["anchor"].alias("anchor"), r["first"].alias("first"),
         F.substring("data", (r["first"] + 1).cast("int"), (r["last"] - r["first"] + width).cast("int")).alias("bytes")))
-    pieces = texts.select("doc_id", "copy", F.inline(cut)).distinct()
+    # A column of numbers with a null in it would reach pandas as floats, which blur large ids.
+    pieces = texts.select(F.col("doc_id").isNull().alias("nameless"), F.coalesce("doc_id", F.lit(0)).alias("doc_id"),
+                          "copy", F.inline(cut)).distinct()
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in whole_groups(batches, "anchor"):
-            part = part.sort_values(["doc_id", "copy", "first"], na_position="last", ignore_index=True)
+            part = part.sort_values(["nameless", "doc_id", "copy", "first"], ignore_index=True)
             yield _first_places(part, width)
 
     sorted_ = (pieces.repartition("anchor").sortWithinPartitions("anchor")
-               .mapInPandas(compare, "doc_id bigint, copy bigint, first bigint, last bigint"))
+               .mapInPandas(compare, "nameless boolean, doc_id bigint, copy bigint, first bigint, last bigint")
+               .select(F.when(~F.col("nameless"), F.col("doc_id")).alias("doc_id"), "copy", "first", "last"))
     return runs.where("repeats").select("doc_id", "copy", "first", "last").union(sorted_)
 
 
