@@ -193,16 +193,16 @@ def closed_bars_stream(typed: DataFrame, out_dir: str, checkpoint: str,
 def write_trend_sinks(trend: DataFrame, base: str, batch_id: int) -> None:
     """Write one trend aggregate to its four destinations, idempotently per batch.
 
-    The aggregate is computed once and cached; the trend table and the AD,
-    RSI and ADX series go to ``base/<dest>/batch=<id>`` in overwrite mode.
+    The trend table goes to ``base/trend/batch=<id>`` in overwrite mode.  The AD, RSI
+    and ADX series are made from what was written there, so the aggregate is
+    computed once and a lost executor costs no more than a read.
     """
-    trend = trend.persist()
-    trend.write.mode("overwrite").parquet(f"{base}/trend/batch={batch_id}")
-    chart = I.chart_series(trend)
+    table = f"{base}/trend/batch={batch_id}"
+    trend.write.mode("overwrite").parquet(table)
+    chart = I.chart_series(trend.sparkSession.read.schema(trend.schema).parquet(table))
     for dest in ("AD", "RSI", "ADX"):
         (chart.filter(F.col("indicator") == dest).drop("indicator")
          .write.mode("overwrite").parquet(f"{base}/{dest}/batch={batch_id}"))
-    trend.unpersist()
 
 
 def correlation_stream(members: DataFrame, typed: DataFrame, blocks: DataFrame,
