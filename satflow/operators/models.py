@@ -19,10 +19,11 @@ def volume_anomaly_alerts(typed: DataFrame, width: str = "10 seconds",
 
     The baseline of a bar is the mean and standard deviation of log(1 + n)
     and log(1 + total) over the non-empty bars of the preceding
-    ``lookback_s`` seconds.  A bar is flagged when either robustly scaled
-    deviation exceeds ``threshold`` and the baseline holds at least
-    ``min_history`` bars.  Bars are one row per window, so the time-ordered
-    frame runs over a table bounded by the time span.
+    ``lookback_s`` seconds; an infinite total is flagged but no part of later
+    baselines.  A bar is flagged when either robustly scaled deviation exceeds
+    ``threshold`` and the baseline holds at least ``min_history`` bars.  Time is cut
+    into chunks of ``lookback_s``, each with a copy of the bars of the one before,
+    so no task needs all bars.
     """
     values = typed.select("ts", "seq", F.col("x.total_input").alias("v"))
     bars = B.tumbling_bars(values, "v", width).select(
@@ -30,12 +31,15 @@ def volume_anomaly_alerts(typed: DataFrame, width: str = "10 seconds",
         F.log1p(F.col("n").cast("double")).alias("ln_n"),
         F.log1p(F.greatest(F.col("total"), F.lit(0.0))).alias("ln_t"),
         F.unix_seconds("window_start").alias("_s"))
-    past = Window.orderBy("_s").rangeBetween(-lookback_s, -1)
+    chunk = F.floor(F.col("_s") / lookback_s)
+    bars = bars.select("*", F.explode(F.array(F.lit(0), F.lit(1))).alias("_copy")).withColumn("_chunk", chunk + F.col("_copy"))
+    past = Window.partitionBy("_chunk").orderBy("_s").rangeBetween(-lookback_s, -1)
+    finite = F.when(F.col("ln_t") < float("inf"), F.col("ln_t"))
     base = bars.select(
         "*",
         F.count(F.lit(1)).over(past).alias("history"),
         F.avg("ln_n").over(past).alias("mean_n"), F.stddev_samp("ln_n").over(past).alias("sd_n"),
-        F.avg("ln_t").over(past).alias("mean_t"), F.stddev_samp("ln_t").over(past).alias("sd_t"))
+        F.avg(finite).over(past).alias("mean_t"), F.stddev_samp(finite).over(past).alias("sd_t")).where("_copy = 0")
     floor = F.lit(1e-6)
     z_n = (F.col("ln_n") - F.col("mean_n")) / F.greatest(F.col("sd_n"), floor)
     z_t = (F.col("ln_t") - F.col("mean_t")) / F.greatest(F.col("sd_t"), floor)

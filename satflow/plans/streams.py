@@ -72,7 +72,7 @@ def stream_band_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = run_dir(spark, "stream_band_summary")
     _twice(lambda: S.band_summary_stream(stream_table(spark, tables_dir, "tx_typed"),
                                          f"{base}/summary", f"{base}/checkpoint"))
-    return spark.read.parquet(f"{base}/summary").select("category", "n", "total_input", "fees")
+    return S.latest_summary(spark.read.parquet(f"{base}/summary"))
 
 
 def stream_block_membership(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -128,16 +128,25 @@ def read_alert_log(spark, log_dir: str) -> DataFrame:
 
 def band_summary_stream(typed: DataFrame, out_dir: str, checkpoint: str,
                         trigger: dict | None = None) -> StreamingQuery:
-    """Keep one running row per band; each batch replaces the stored table."""
+    """Keep one running row per band: every batch writes the whole summary under its id.
+
+    Nothing is replaced, so readers (see :func:`latest_summary`) find a whole table at any time.
+    """
     summary = R.band_summary(typed)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out_dir)
+        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(_batch_dir(out_dir, batch_id))
 
     writer = summary.writeStream.outputMode("complete").foreachBatch(write_batch)
     return _start(writer, checkpoint, trigger)
 
 
+def latest_summary(versions: DataFrame) -> DataFrame:
+    """The band summary as the last batch left it."""
+    last = F.struct("n", "total_input", "fees")
+    return versions.groupBy("category").agg(F.max_by(last, "batch_id").alias("s")).select("category", "s.*")
+
+
 def membership_stream(blocks: DataFrame, out_dir: str, checkpoint: str,
                       trigger: dict | None = None) -> StreamingQuery:
     """Explode block announcements into membership rows as blocks arrive."""

@@ -5,8 +5,10 @@ from __future__ import annotations
 import math
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from satflow.operators import bars as B
+from satflow.operators import models as M
 from satflow.plans import models as P
 from satflow.sources.tables import read_block_members, read_tx_typed
 
@@ -56,3 +58,13 @@ def test_confirmation_model_split_and_waits(spark, sf001):
     for _, r in rows.head(50).iterrows():
         want = (placed[r.tx_index] - seen[r.tx_index]).total_seconds()
         assert math.isclose(r.wait_s, want, abs_tol=1e-6)
+
+
+def test_an_infinite_amount_raises_no_other_alerts(spark, sf001):
+    typed = read_tx_typed(spark, sf001)
+    before = {r.window_start for r in M.volume_anomaly_alerts(typed).collect()}
+    middle = typed.agg(F.percentile_approx("seq", 0.5)).first()[0]
+    x = F.when(F.col("seq") == middle, F.col("x").withField("total_input", F.lit(float("inf")))).otherwise(F.col("x"))
+    after = {r.window_start for r in M.volume_anomaly_alerts(typed.withColumn("x", x)).collect()}
+    # The bar itself is new, and its neighbours lose one value of their baseline.
+    assert len(after ^ before) <= 3
