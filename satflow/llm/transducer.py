@@ -35,10 +35,12 @@ NEW, SPACE, LETTER, NUMBER, OTHER = range(5)
 UNNAMED = 8
 #: Symbols in a chunk.
 CHUNK = 128
-#: States that a process keeps at most; beyond them it starts over.
-MOST_STATES = 500_000
+#: States that a process keeps, give or take those of one piece; beyond them it starts over.
+MOST_STATES = 120_000
+#: Rows by which the table of states grows.
+ROWS = 8192
 #: Characters that are read at a time.  Longer texts are cut at white space.
-PIECE = 1 << 20
+PIECE = 1 << 19
 
 
 def byte_letters() -> list[str]:
@@ -91,7 +93,6 @@ class Transducer:
                 node = self.tree.setdefault(node * 512 + s, len(self.tree) + 1)
             self.token[node] = token
         self.inner = {key // 512 for key in self.tree}
-        self.beside: dict[tuple[int, int], bool] = {}
 
     def _apart(self, x: int, y: int, until: float = float("inf")) -> bool:
         """Whether no merge before ``until`` joins the end of ``x`` to the start of ``y``.
@@ -115,11 +116,12 @@ class Transducer:
 
     def _start_over(self) -> None:
         """Forget all states but the first, in which nothing is under way."""
+        self.beside: dict[tuple[int, int], bool] = {}
         self.states: dict[tuple, int] = {((0, -1, 0),): 0}
         self.under_way = [((0, -1, 0),)]
         self.column = np.full(512 + len(self.special), -1, np.int32)
         self.columns = 0
-        self.table = np.full((1024, 64), -1, np.int32)
+        self.table = np.full((ROWS, 64), -1, np.int32)
         self.arcs = np.zeros((3, 4096), np.int32)  # next state, tokens more, token that ends
         self.n_arcs = 0
 
@@ -149,7 +151,7 @@ class Transducer:
             if target == len(self.under_way):
                 self.under_way.append(key)
                 if target == len(self.table):
-                    self.table = np.concatenate([self.table, np.full_like(self.table, -1)])
+                    self.table = np.concatenate([self.table, np.full((ROWS, self.table.shape[1]), -1, np.int32)])
         if self.n_arcs == self.arcs.shape[1]:
             self.arcs = np.concatenate([self.arcs, np.zeros_like(self.arcs)], axis=1)
         self.arcs[:, self.n_arcs] = target, more, ended
