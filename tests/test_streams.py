@@ -59,7 +59,7 @@ def test_route_and_summary_survive_restart(spark, sf001, scratch):
     got = spark.read.parquet(f"{scratch}/bands").select(
         "seq", "ts", "key", "total_input", F.col("category").cast("int").alias("category"))
     assert_same_rows(got.toPandas(), R.routed_rows(typed).toPandas())
-    got = spark.read.parquet(f"{scratch}/summary").select("category", "n", "total_input", "fees")
+    got = S.latest_summary(spark.read.parquet(f"{scratch}/summary"))
     assert_same_rows(got.toPandas(), R.band_summary(typed).toPandas())
 
 
