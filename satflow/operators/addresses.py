@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from satflow.session import written
+
 
 def _address_values(lines: str) -> Column:
     """The (addr, value) pairs of an array of outputs; no other field is read."""
@@ -155,3 +157,52 @@ def relay_volume(typed: DataFrame) -> DataFrame:
         F.coalesce(F.col("n_hashes"), F.lit(0)).cast("bigint").alias("n_hashes"),
         "total_input",
         (F.col("n_records") / records).alias("share"))
+
+
+def address_statements(typed: DataFrame, slice_width: str = "1 minute") -> DataFrame:
+    """Each address's account: one row per record that touched it, with the balance after it.
+
+    A transaction counts once, by its record with the smallest ``seq``.  Amounts are
+    decimals of whole satoshis; one that is null, not finite or too large for them
+    counts as zero and in ``n_unknown``.
+
+    An address that is in most records would make one endless window.  Its
+    account is therefore cut into slices of time: balances run within a slice, on top of
+    the total of all slices before it.
+    """
+    lines = {name: _address_values(path).alias(name)
+             for name, path in {"paid": "x.out", "taken": "x.inputs.prev_out"}.items()}
+    once = (typed.select("key", "seq", "ts", *lines.values()).groupBy("key")
+            .agg(F.min_by(F.struct("seq", "ts", *lines), "seq").alias("r")).select("key", "r.*"))
+
+    def side(name: str, spent: bool) -> Column:
+        moved = F.transform(name, lambda m: F.struct(m["addr"].alias("addr"), m["value"].alias("value"),
+                                                     F.lit(spent).alias("spent")))
+        return F.coalesce(moved, F.array().cast("array<struct<addr:string,value:double,spent:boolean>>"))
+
+    moves = (once.select("key", "seq", "ts", F.inline(F.concat(side("paid", False), side("taken", True))))
+             .filter(F.col("addr").isNotNull() & (F.col("addr") != "null"))
+             .withColumns({"slice": F.window("ts", slice_width).start,
+                           "btc": F.expr("try_cast(value AS decimal(28, 8))")}))
+
+    def total(amount: Column) -> Column:
+        return F.coalesce(F.sum(amount), F.lit(0).cast("decimal(38, 8)"))
+
+    def side_total(spent: bool) -> Column:
+        return total(F.when(F.col("spent") == spent, F.col("btc")))
+
+    rows = written(
+        moves.groupBy("addr", "slice", "seq", "ts", "key").agg(
+            side_total(False).alias("received"), side_total(True).alias("spent"),
+            F.count_if(F.col("btc").isNull()).alias("n_unknown"),
+            total(F.when(F.col("spent"), -F.col("btc")).otherwise(F.col("btc"))).alias("change")), "moves")
+    earlier = Window.partitionBy("addr").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    opening = (rows.groupBy("addr", "slice").agg(F.sum("change").alias("change"))
+               .select("addr", "slice", F.coalesce(F.sum("change").over(earlier), F.lit(0)).alias("opening")))
+    so_far = (Window.partitionBy("addr", "slice").orderBy("ts", "seq")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (rows.withColumn("moved", F.sum("change").over(so_far)).join(opening, ["addr", "slice"])
+            .select("addr", "seq", "ts", "key", "received", "spent", "n_unknown",
+                    # Sums of two full-width decimals would lose their last digits.
+                    (F.col("opening").cast("decimal(36, 8)") + F.col("moved").cast("decimal(36, 8)"))
+                    .cast("decimal(38, 8)").alias("balance")))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import glob
 import math
 import os
+from decimal import Decimal
 
 import duckdb
 import numpy as np
@@ -38,6 +39,9 @@ def _norm(v):
         return ("b", v)
     if isinstance(v, int):
         return ("f", float(v))
+    if isinstance(v, Decimal):
+        # All digits count, but not how many zeros end them.
+        return ("s", f"{v.normalize():f}" if v else "0")
     return ("s", str(v))
 
 
