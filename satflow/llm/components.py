@@ -8,22 +8,23 @@ from pyspark.sql import functions as F
 from satflow.llm.common import written
 
 
-def _smallest(edges: DataFrame) -> DataFrame:
-    """Each ``a`` with its smallest ``b``, itself included.
+def with_smallest(spark: SparkSession, edges: DataFrame) -> DataFrame:
+    """``edges`` with ``m``, the smallest ``b`` of each ``a`` or ``a`` itself.
 
-    A grouped minimum is reduced before the shuffle, and joined back it can be
-    split by adaptive execution, so a node with very many edges does not hold
-    up one task.
+    The minima are written before they are joined back.  Both sides of the join
+    are then shuffled for it alone, which lets adaptive execution split a node
+    with very many edges over several tasks.
     """
-    return edges.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("m"))
+    least = edges.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("m"))
+    return edges.join(written(spark, least, "components"), "a")
 
 
-def _round(edges: DataFrame) -> DataFrame:
+def _round(spark: SparkSession, edges: DataFrame) -> DataFrame:
     """One large-star and one small-star step over edges with ``a > b``."""
     both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    hung = (both.join(_smallest(both), "a").where("b > a")
-            .select(F.col("b").alias("a"), F.col("m").alias("b")).distinct())
-    low = hung.join(_smallest(hung), "a")
+    hung = written(spark, with_smallest(spark, both).where("b > a")
+                   .select(F.col("b").alias("a"), F.col("m").alias("b")).distinct(), "components")
+    low = with_smallest(spark, hung)
     return (low.where("b > m").select(F.col("b").alias("a"), F.col("m").alias("b"))
             .union(low.select("a", F.col("m").alias("b"))).distinct())
 
@@ -48,7 +49,7 @@ def connected_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
     edges = written(spark, edges, "components")
     before = _mark(edges)
     while before[0]:
-        edges = written(spark, _round(edges), "components")
+        edges = written(spark, _round(spark, edges), "components")
         now = _mark(edges)
         if now == before:
             break
