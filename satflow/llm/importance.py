@@ -27,6 +27,8 @@ FLOOR = {1: 3.0, 2: 30.0}
 PASSAGE = 32
 #: Typical standard deviation of the log weights of the passages of one good text.
 SPREAD = 1.2
+#: Bins per unit of a draw, from the first count to the last.
+FINENESS = (100, 100_000, 100_000_000)
 #: Labelled texts, at most, that the target model is counted from.
 MOST_LABELLED = 20_000
 TOKEN = re.compile(r"\w+|[^\w\s]+")
@@ -96,7 +98,7 @@ def text_weight(text: str | None, ratios: np.ndarray) -> float:
 
 
 def weigh(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``doc_id, place, log_weight`` of every document.
+    """``doc_id, copy, log_weight`` of every document; ``copy`` is a hash of its text.
 
     ``wanted`` lists the ``doc_id`` of example texts and must be small enough
     to broadcast.  The model counts all documents; each task adds up its own,
@@ -112,8 +114,8 @@ def weigh(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     def weights(texts: pd.Series) -> pd.Series:
         return pd.Series([text_weight(t, ratios) for t in texts], dtype=float)
 
-    return (docs.select("doc_id", "text", F.monotonically_increasing_id().alias("place"))
-            .select("doc_id", "place", F.pandas_udf(weights, "double")("text").alias("log_weight")))
+    return docs.select("doc_id", F.xxhash64("text").alias("copy"),
+                       F.pandas_udf(weights, "double")("text").alias("log_weight"))
 
 
 def resample(spark: SparkSession, docs: DataFrame, wanted: DataFrame, share: float,
@@ -123,28 +125,32 @@ def resample(spark: SparkSession, docs: DataFrame, wanted: DataFrame, share: flo
     ``kept`` marks exactly ``share`` of all rows, rounded: those with the
     largest ``draw``, which is ``sharpness`` times the log weight plus Gumbel
     noise.  A higher sharpness follows the weights more closely.  The noise is
-    a hash of the row's id and number, so a repeated run draws the same
-    sample.  Null and empty texts weigh zero.  No examples leave all weights
+    a hash of the row's id and text, so the same rows give the same sample in
+    whatever order and partitions they come; rows equal in both draw alike.  Null and empty texts weigh zero.  No examples leave all weights
     zero and the sample uniform; no rows give no rows.
     """
-    uniform = (F.shiftrightunsigned(F.xxhash64("doc_id", "place"), 11) + 0.5) / float(1 << 53)
+    uniform = (F.shiftrightunsigned(F.xxhash64("doc_id", "copy"), 11) + 0.5) / float(1 << 53)
     drawn = written(spark, weigh(docs, wanted).withColumn(
         "draw", F.col("log_weight") * sharpness - F.log(-F.log(uniform))), "draws")
-    # Draws are counted in narrow bins; only the bin that holds the cut is sorted.
-    step = F.floor(F.col("draw") * 100)
-    bins = drawn.groupBy(step.alias("bin")).agg(F.count("*").alias("n")).orderBy(F.desc("bin")).collect()
-    left = round(share * sum(r["n"] for r in bins))
-    cut = None
-    for row in bins:
-        if left < row["n"]:
-            cut = row["bin"]
-            break
-        left -= row["n"]
-    if cut is None:
-        return drawn.select("doc_id", "log_weight", "draw", F.lit(True).alias("kept"))
-    tied = drawn.where(step == cut).withColumn(
-        "nth", F.row_number().over(Window.orderBy(F.desc("draw"), "place")))
-    return (drawn.where(step != cut).select("doc_id", "log_weight", "draw", (step > cut).alias("kept"))
+    left = round(share * drawn.count())
+    # Draws are counted in bins, and those of the bin that holds the cut in ever finer ones; only the last is sorted.
+    near = drawn
+    for fine in FINENESS:
+        bins = (near.groupBy(F.floor(F.col("draw") * fine).alias("bin"))
+                .agg(F.count("*").alias("n"), F.min("draw").alias("low"), F.max("draw").alias("high"))
+                .orderBy(F.desc("bin")).collect())
+        cut = None
+        for row in bins:
+            if left < row["n"]:
+                cut = row
+                break
+            left -= row["n"]
+        if cut is None:
+            return drawn.select("doc_id", "log_weight", "draw", F.lit(True).alias("kept"))
+        near = drawn.where(F.col("draw").between(cut["low"], cut["high"]))
+    tied = near.withColumn("nth", F.row_number().over(Window.orderBy(F.desc("draw"), "doc_id", "copy")))
+    return (drawn.where(~F.col("draw").between(cut["low"], cut["high"]))
+            .select("doc_id", "log_weight", "draw", (F.col("draw") > cut["high"]).alias("kept"))
             .union(tied.select("doc_id", "log_weight", "draw", (F.col("nth") <= left).alias("kept"))))
 
 
