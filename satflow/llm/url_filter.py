@@ -90,6 +90,16 @@ def spelling_variants(urls: DataFrame) -> DataFrame:
     return urls.select(F.col("url").alias("a"), plain.alias("b"))
 
 
+def alias_edges(pages: DataFrame) -> DataFrame:
+    """Edges ``a, b`` between addresses of one page: declared links and spelling variants.
+
+    Link targets have spelling variants like the pages themselves, so a link
+    also reaches a page whose address is spelled in another way.
+    """
+    links = declared_links(pages)
+    return links.union(spelling_variants(pages.select("url").union(links.select("b"))))
+
+
 def judge_urls(spark: SparkSession, pages: DataFrame, edges: DataFrame,
                rules: Sequence[tuple[str, str]]) -> DataFrame:
     """One row per page: ``page_id, host, path, rule, verdict, reason``.
@@ -129,5 +139,4 @@ def judge_urls(spark: SparkSession, pages: DataFrame, edges: DataFrame,
 def judged_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every crawled page judged by the site rules and by its aliases."""
     pages = spark.read.parquet(table_path(tables_dir, "pages")).select("page_id", "url", "html")
-    edges = declared_links(pages).union(spelling_variants(pages))
-    return judge_urls(spark, pages, edges, SITE_RULES)
+    return judge_urls(spark, pages, alias_edges(pages), SITE_RULES)
