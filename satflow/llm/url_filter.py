@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from satflow.llm.common import lower_ascii
+from satflow.llm.common import lower_ascii, written
 from satflow.llm.components import connected_components
 from satflow.sources.tables import table_path
 
@@ -96,7 +96,8 @@ def alias_edges(pages: DataFrame) -> DataFrame:
     Link targets have spelling variants like the pages themselves, so a link
     also reaches a page whose address is spelled in another way.
     """
-    links = declared_links(pages)
+    # Written, so that the pages are searched once.
+    links = written(pages.sparkSession, declared_links(pages), "links")
     return links.union(spelling_variants(pages.select("url").union(links.select("b"))))
 
 
