@@ -10,7 +10,7 @@ de-duplication of landed copies (rows equal in ``seq``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from satflow.functions import json_fields as J
@@ -23,6 +23,8 @@ _VIN = "_vin"
 _VOUT = "_vout"
 _USED_INS = "_used_ins"
 _USED_OUTS = "_used_outs"
+_TOTAL_IN = "_total_in"
+_TOTAL_OUT = "_total_out"
 
 HEADER_LONGS = ["lock_time", "ver", "size", "time", "tx_index", "vin_sz", "vout_sz"]
 
@@ -121,33 +123,46 @@ def _integer_amount(e: str, path: str) -> str:
             f"THEN {J.get(e, path, 'bigint')} END")
 
 
-def parse_feed(feed: DataFrame, value_col: str = "value",
-               with_satoshi: bool = False) -> DataFrame:
-    """Parse each message and decide its fate.
-
-    Returns the input columns plus ``reason`` (NULL when the message is a
-    valid transaction) and ``key``, ``op``, ``x`` (the typed record, NULL for
-    quarantined messages).  ``with_satoshi`` adds ``_sat_in`` and ``_sat_out``,
-    the used amounts as integers (NULL elements where not an integer).
-    """
+def _with_amounts(parsed: DataFrame) -> DataFrame:
+    """Parsed messages with the inputs and outputs they list, and those of them that they use."""
     d = _DOC
-    parsed = feed.withColumn(d, F.expr(f"try_parse_json({value_col})"))
     arrays = parsed.select(
         "*",
         F.expr(J.get(d, "$.x.inputs", "array<variant>")).alias(_INS),
         F.expr(J.get(d, "$.x.out", "array<variant>")).alias(_OUTS),
         F.expr(J.get(d, "$.x.vin_sz", "bigint")).alias(_VIN),
         F.expr(J.get(d, "$.x.vout_sz", "bigint")).alias(_VOUT),
-        # Folded to constants once, outside the per-element lambdas.
-        F.expr(f"schema_of_variant(parse_json('{CANONICAL_INPUT}'))").alias(_CANON_IN),
-        F.expr(f"schema_of_variant(parse_json('{CANONICAL_OUTPUT}'))").alias(_CANON_OUT),
     )
-    used = arrays.select(
+    return arrays.select(
         "*",
         F.expr(f"slice({_INS}, 1, greatest(coalesce({_VIN}, 0), 0))").alias(_USED_INS),
         F.expr(f"slice({_OUTS}, 1, greatest(coalesce({_VOUT}, 0), 0))").alias(_USED_OUTS),
-    ).withColumn("reason", F.expr(_reason_sql()))
+    )
+
+
+def check_feed(feed: DataFrame, value_col: str = "value") -> DataFrame:
+    """Each message parsed once, with its fate and its totals but no record yet.
+
+    Returns the input columns plus ``reason`` (NULL when the message is a valid
+    transaction), ``ok``, the parsed document and the left-to-right BTC totals.
+    """
+    parsed = feed.withColumn(_DOC, F.expr(f"try_parse_json({value_col})")).select(
+        "*",
+        # Folded to constants once, outside the per-element lambdas.
+        F.expr(f"schema_of_variant(parse_json('{CANONICAL_INPUT}'))").alias(_CANON_IN),
+        F.expr(f"schema_of_variant(parse_json('{CANONICAL_OUTPUT}'))").alias(_CANON_OUT),
+    )
+    spent = f"{J.get('e', '$.prev_out.value', 'double')} / {SATOSHI_PER_BTC}D"
+    received = f"CAST({J.get('e', '$.value', 'bigint')} AS DOUBLE) / {SATOSHI_PER_BTC}D"
+    return _with_amounts(parsed).withColumn("reason", F.expr(_reason_sql())).select(
+        *feed.columns, "reason", F.col("reason").isNull().alias("ok"), _DOC,
+        F.expr(ordered_sum_sql(_USED_INS, spent)).alias(_TOTAL_IN),
+        F.expr(ordered_sum_sql(_USED_OUTS, received)).alias(_TOTAL_OUT))
 
+
+def _record_columns() -> dict[str, Column]:
+    """``key``, ``op`` and ``x`` of a valid message that ``check_feed`` and ``_with_amounts`` went over."""
+    d = _DOC
     n_in = f"greatest(coalesce({_VIN}, 0), 0)"
     n_out = f"greatest(coalesce({_VOUT}, 0), 0)"
     typed_ins = f"slice({J.get(d, '$.x.inputs', INPUT_ARRAY_TYPE)}, 1, {n_in})"
@@ -163,31 +178,32 @@ def parse_feed(feed: DataFrame, value_col: str = "value",
         f"transform({typed_outs}, (o, i) -> named_struct('spent', o.spent, "
         f"'tx_index', o.tx_index, 'type', o.type, 'addr', {out_addr}, "
         f"'value', CAST(o.value AS DOUBLE) / {SATOSHI_PER_BTC}D, 'n', o.n, 'script', o.script))")
-    header = [F.expr(J.get(d, f"$.x.{n}", "bigint")).alias(n) for n in HEADER_LONGS]
-    body = used.select(
-        "*",
-        F.expr(J.get(d, "$.op", "string")).alias("op"),
-        F.struct(
-            *header,
-            F.expr(J.get(d, "$.x.hash", "string")).alias("hash"),
+    tx_hash = F.expr(J.get(d, "$.x.hash", "string"))
+    return {
+        "key": tx_hash,
+        "op": F.expr(J.get(d, "$.op", "string")),
+        "x": F.struct(
+            *[F.expr(J.get(d, f"$.x.{n}", "bigint")).alias(n) for n in HEADER_LONGS],
+            tx_hash.alias("hash"),
             F.expr(J.get(d, "$.x.relayed_by", "string")).alias("relayed_by"),
             inputs.alias("inputs"),
             outputs.alias("out"),
-        ).alias("_x"),
-    )
-    totals = body.select(
-        "*",
-        F.expr(ordered_sum_sql("_x.inputs", "e.prev_out.value")).alias("_ti"),
-        F.expr(ordered_sum_sql("_x.out", "e.value")).alias("_to"),
-    )
-    valid = F.col("reason").isNull()
-    x = F.struct(
-        *[F.col(f"_x.{n}").alias(n) for n in
-          HEADER_LONGS + ["hash", "relayed_by", "inputs", "out"]],
-        F.col("_ti").alias("total_input"),
-        F.col("_to").alias("total_output"),
-        (F.col("_ti") - F.col("_to")).alias("fees"),
-    )
+            F.col(_TOTAL_IN).alias("total_input"),
+            F.col(_TOTAL_OUT).alias("total_output"),
+            (F.col(_TOTAL_IN) - F.col(_TOTAL_OUT)).alias("fees"),
+        ),
+    }
+
+
+def parse_feed(feed: DataFrame, value_col: str = "value",
+               with_satoshi: bool = False) -> DataFrame:
+    """Parse each message and decide its fate.
+
+    Returns the input columns plus ``reason`` (NULL when the message is a
+    valid transaction) and ``key``, ``op``, ``x`` (the typed record, NULL for
+    quarantined messages).  ``with_satoshi`` adds ``_sat_in`` and ``_sat_out``,
+    the used amounts as integers (NULL elements where not an integer).
+    """
     extra = []
     if with_satoshi:
         extra = [
@@ -196,18 +212,17 @@ def parse_feed(feed: DataFrame, value_col: str = "value",
             F.expr(f"transform({_USED_OUTS}, e -> {J.get('e', '$.value', 'bigint')})")
             .alias("_sat_out"),
         ]
-    return totals.select(
+    return _with_amounts(check_feed(feed, value_col)).select(
         *feed.columns, "reason",
-        F.when(valid, F.col("_x.hash")).alias("key"),
-        F.when(valid, F.col("op")).alias("op"),
-        F.when(valid, x).alias("x"),
+        *[F.when(F.col("ok"), c).alias(name) for name, c in _record_columns().items()],
         *extra,
     )
 
 
 def distinct_messages(feed: DataFrame) -> DataFrame:
     """One row per landed ``seq``: landed copies share seq, ts and value."""
-    return feed.dropDuplicates(["seq"])
+    rest = [F.first(c).alias(c) for c in feed.columns if c != "seq"]
+    return feed.groupBy("seq").agg(*rest).select(*feed.columns)
 
 
 def _outcomes(parsed: DataFrame) -> DataFrame:
@@ -236,10 +251,15 @@ def quarantine(feed: DataFrame) -> DataFrame:
 
 
 def split_feed(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Both outcomes of one parse: typed records and quarantined messages."""
-    tagged = _outcomes(parse_feed(distinct_messages(feed)))
-    good = tagged.filter(F.col("ok")).select("seq", "ts", "key", "op", "x")
-    bad = tagged.filter(~F.col("ok")).select("seq", "ts", "value", "reason")
+    """Both outcomes of one parse: typed records and quarantined messages.
+
+    Copies are dropped after the checks: only what the caller goes on to read
+    is then held for it, so for a few measures no message text is sorted.
+    """
+    checked = distinct_messages(check_feed(feed))
+    good = _with_amounts(checked.filter("ok")).select(
+        "seq", "ts", *[c.alias(name) for name, c in _record_columns().items()])
+    bad = checked.filter("NOT ok").select("seq", "ts", "value", "reason")
     return good, bad
 
 

@@ -145,6 +145,29 @@ def test_copies_count_once_and_outcomes_cover_input(spark, data_root):
     assert good_seq | bad_seq == {r.seq for r in feed.select("seq").distinct().collect()}
 
 
+def test_totals_of_distinct_messages_are_read_without_sorting_texts(spark, data_root):
+    from satflow.sources.tables import read_tx_feed
+    good = N.normalize_transactions(read_tx_feed(spark, f"{data_root}/odd"))
+    totals = good.select("seq", "x.total_input", "x.fees")
+    plan = totals._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "Sort" not in plan
+    whole = [(r.seq, r.x.total_input, r.x.fees) for r in good.collect()]
+    assert sorted(map(str, whole)) == sorted(str(tuple(r)) for r in totals.collect())
+
+
+def test_copies_nulls_and_empty_feeds(spark):
+    # Made-up messages: a copy, a missing text, a missing log position.
+    good_text, bad_text = json.dumps(BASE), '{"op":"pong"}'
+    rows = [(1, good_text), (1, good_text), (2, None), (2, None), (3, bad_text), (None, good_text), (None, good_text)]
+    feed = spark.createDataFrame(rows, "seq bigint, value string").selectExpr(
+        "seq", "CAST(NULL AS timestamp) AS ts", "value")
+    good, bad = N.split_feed(feed)
+    assert sorted((str(r.seq), r.key) for r in good.collect()) == [("1", "h1"), ("None", "h1")]
+    assert sorted((r.seq, r.value, r.reason) for r in bad.collect()) == [
+        (2, None, "not valid JSON"), (3, bad_text, "x missing or null")]
+    assert [part.count() for part in N.split_feed(feed.limit(0))] == [0, 0]
+
+
 def test_flattened_values_sum_to_totals(spark, sf001):
     from satflow.plans import feed
     totals = {r.seq: r.total_input for r in feed.normalize_transactions(spark, sf001)
