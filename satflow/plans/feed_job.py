@@ -14,6 +14,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from satflow.functions.bands import size_band
 from satflow.operators import normalize as N
 from satflow.operators import routing as R
 from satflow.plans.trends import trend_table
@@ -53,15 +54,16 @@ def _write_destinations(feed: DataFrame, out: str) -> DataFrame:
     start_alert_logs(spark, f"{out}/alerts")
     write_alert_log(alerts, f"{out}/alerts", "0")
     write_trend_sinks(trend_table(typed.select("ts", "seq", F.col("x.total_input").alias("v"))), out, 0)
-    routed = R.route_by_size(typed)
-    one = F.count("*")
+    one, amount = F.count("*"), F.col("x.total_input")
+    band = size_band(amount)
     hours = [
         _hourly(landed, "ts", n_landed=one),
         _hourly(landed.groupBy("seq").agg(F.min("ts").alias("ts")), "ts", n_messages=one),
-        _hourly(typed, "ts", n_typed=one),
+        # Records without a band are typed but not routed.
+        _hourly(typed, "ts", n_typed=one, n_routed=F.count(band), n_alerts=F.count_if(band >= 5),
+                total_input=F.sum(F.when(band.isNotNull(), amount)),
+                fees=F.sum(F.when(band.isNotNull(), F.col("x.fees")))),
         _hourly(N.read_quarantine_outcome(spark, quarantine_dir), "ts", n_quarantined=one),
-        _hourly(routed, "ts", n_routed=one, n_alerts=F.count_if(F.col("category") >= 5),
-                total_input=F.sum("total_input"), fees=F.coalesce(F.sum("x.fees"), F.lit(0.0))),
         _hourly(spark.read.parquet(f"{out}/trend"), "window_start", n_bars=one)]
     rows = hours[0]
     for more in hours[1:]:

@@ -59,3 +59,20 @@ def test_typed_records_are_those_of_normalization(spark, data_root):
     report = J.feed_end_to_end(spark, path)
     hours = FP.normalize_transactions(spark, path).groupBy(F.date_trunc("hour", "ts").alias("h")).count()
     assert {r.hour_start: r.n_typed for r in report.collect() if r.n_typed} == {r.h: r["count"] for r in hours.collect()}
+
+
+def test_unrouted_records_are_counted_in_the_same_scan(spark, scratch):
+    # Made-up messages: one amount is not a number, so its record is typed but takes no route.
+    def message(value: str) -> str:
+        prev = f'{{"spent":true,"tx_index":1,"type":0,"addr":"a","value":{value},"n":0,"script":"p"}}'
+        return ('{"op":"utx","x":{"lock_time":0,"ver":1,"size":1,"time":1,"tx_index":1,"vin_sz":1,"vout_sz":0,'
+                f'"hash":"h","relayed_by":"r","inputs":[{{"sequence":1,"script":"s","prev_out":{prev}}}],"out":[]}}}}')
+
+    rows = [(1, "2024-01-01 00:10:00", message('"NaN"')), (2, "2024-01-01 01:10:00", message("20000000000")),
+            (3, "2024-01-01 01:20:00", message('"NaN"')), (4, "2024-01-01 01:30:00", "{}")]
+    feed = spark.createDataFrame(rows, "seq bigint, ts string, value string").withColumn("ts", F.to_timestamp("ts"))
+    counts = J._write_destinations(feed, scratch)
+    # The landed messages twice; typed records, quarantine and trends once each.
+    assert counts._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 5
+    found = counts.orderBy("hour_start").select("n_typed", "n_routed", "n_alerts", "total_input", "fees").collect()
+    assert [tuple(r) for r in found] == [(1, 0, 0, 0.0, 0.0), (2, 1, 1, 200.0, 200.0)]
